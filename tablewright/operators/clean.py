@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.operators.profile import exact_quantiles
+from tablewright.operators.relational import join_null_safe
 
 
 def null_if(df: DataFrame, column: str, sentinels: Sequence) -> DataFrame:
@@ -60,9 +61,7 @@ def fit_group_medians(df: DataFrame, column: str, by: Sequence[str], name: str |
 def apply_group_fill(df: DataFrame, column: str, stats: DataFrame, by: Sequence[str], stat: str,
                      fallback: Column | None = None) -> DataFrame:
     """Fill NULLs of ``column`` from a per-group statistic joined on the group keys."""
-    keys = list(by)
-    j = df.join(stats, on=[df[k].eqNullSafe(stats[k]) for k in keys], how="left")
-    j = j.select(*[df[c] for c in df.columns], stats[stat])
+    j = join_null_safe(df, stats.select(*by, stat), by, how="left")
     filled = F.coalesce(F.col(column), F.col(stat), fallback) if fallback is not None else \
         F.coalesce(F.col(column), F.col(stat))
     return j.withColumn(column, filled.cast(df.schema[column].dataType)).drop(stat)

@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.relational import join_null_safe
 from tablewright.session import cut_lineage
 
 DEFAULT_BUCKETS = 64
@@ -59,7 +60,7 @@ def running_totals(df: DataFrame, order_by: Sequence[Column | str], values: dict
 
     within = (Window.partitionBy(*parts, "_bucket").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = data.join(offsets, on=[*parts, "_bucket"], how="inner")
+    out = join_null_safe(data, offsets, [*parts, "_bucket"])
     out = out.withColumns({k: F.col(f"_o_{k}") + F.sum(f"_v_{k}").over(within) for k in vals})
     return out.drop("_bucket", *[f"_v_{k}" for k in vals], *[f"_o_{k}" for k in vals])
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.operators.ordering import running_totals
+from tablewright.operators.relational import join_null_safe
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
@@ -41,9 +42,10 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
         F.struct(F.lit("hi").alias("_end"), F.col("_hi").alias("_rank")))).alias("_e"))
     ends = ends.select(*groups, "_q", "_h", "_e._end", "_e._rank")
 
-    cond = [ranked[g].eqNullSafe(ends[g]) for g in groups]
-    hit = ranked.join(ends, on=cond + [ranked["_prev"] < ends["_rank"], ends["_rank"] <= ranked["_cum"]])
-    picked = hit.select(*[ends[g] for g in groups], "_q", "_h", "_end", "_x")
+    ends = ends.withColumnsRenamed({g: f"_e_{g}" for g in groups})
+    cond = [F.col(g).eqNullSafe(F.col(f"_e_{g}")) for g in groups]
+    hit = ranked.join(ends, on=cond + [F.col("_prev") < F.col("_rank"), F.col("_rank") <= F.col("_cum")])
+    picked = hit.select(*groups, "_q", "_h", "_end", "_x")
     per_q = picked.groupBy(*groups, "_q").agg(
         F.first("_h").alias("_h"),
         F.max(F.when(F.col("_end") == "lo", F.col("_x"))).alias("_xlo"),
@@ -71,7 +73,7 @@ def describe(df: DataFrame, columns: Sequence[str], group_by: str | None = None,
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
     stats = stats.withColumn("std", F.when(F.col("n") >= 2, F.col("std")))
     quart = exact_quantiles(long, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, [gname, "column"])
-    out = stats.join(quart, on=[gname, "column"], how="left")
+    out = join_null_safe(stats, quart, [gname, "column"], how="left")
     return out.select(gname, "column", "n_rows", "n", "mean", "std", "min", "q1", "median", "q3", "max")
 
 
@@ -224,17 +226,17 @@ def box_stats(df: DataFrame, value: str, group_by: str) -> DataFrame:
     vals = df.where(F.col(value).isNotNull()).select(group_by, F.col(value).cast("double").alias("_v"))
     q = exact_quantiles(vals, "_v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, [group_by])
     q = q.withColumn("_iqr", F.col("q3") - F.col("q1"))
-    j = vals.join(q, on=group_by)
+    j = join_null_safe(vals, q, [group_by])
     lo_f = F.col("q1") - 1.5 * F.col("_iqr")
     hi_f = F.col("q3") + 1.5 * F.col("_iqr")
     w = j.groupBy(group_by).agg(
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
         F.min(F.when(F.col("_v") >= lo_f, F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= hi_f, F.col("_v"))).alias("upper_whisker"))
-    j2 = vals.join(w, on=group_by)
+    j2 = join_null_safe(vals, w, [group_by])
     outl = j2.groupBy(group_by).agg(F.count_if((F.col("_v") < F.col("lower_whisker")) |
                                                (F.col("_v") > F.col("upper_whisker"))).alias("n_outliers"))
-    return w.join(outl, on=group_by)
+    return join_null_safe(w, outl, [group_by])
 
 
 def correlation_pairs(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -58,6 +58,23 @@ def attach(df: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str =
     return df.join(lookup, on=on, how=how)
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL matches NULL; the right side's key columns are dropped.
+
+    Right keys are renamed first, so a table joined with an aggregate of itself
+    never hits an ambiguous self-join.
+    """
+    keys = list(keys)
+    if not keys:
+        raise ValueError("join_null_safe needs at least one key")
+    renamed = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
+    cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
+    cond_all = cond[0]
+    for c in cond[1:]:
+        cond_all = cond_all & c
+    return left.join(renamed, on=cond_all, how=how).drop(*[f"__r_{k}" for k in keys])
+
+
 def filter_by_vocab(df: DataFrame, vocab: DataFrame, column: str, keep: bool = True,
                     vocab_column: str | None = None) -> DataFrame:
     """Keep rows whose ``column`` is in ``vocab`` (semi join) or not in it (anti join)."""
