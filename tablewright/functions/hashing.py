@@ -29,9 +29,15 @@ def join_key(*parts: Column | str) -> Column:
     return F.concat_ws("|", *[_as_col(p).cast("string") for p in parts])
 
 
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp read as wall-clock time (no zone shift)."""
+    return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
+                            _as_col(ts).cast("timestamp_ntz"))
+
+
 def purchase_key() -> Column:
     """Row key of a purchase: user, product and recording time in epoch microseconds."""
-    return join_key("user_id", "product_id", F.unix_micros("recorded_at"))
+    return join_key("user_id", "product_id", epoch_micros("recorded_at"))
 
 
 def sql_unit_hash(key_sql: str, seed: str = "42") -> str:

@@ -149,15 +149,16 @@ def crosstab(df: DataFrame, row: str, col: str, all_label: str = "ALL") -> DataF
     Margin rows carry ``all_label``; chi2 = (n - e)^2 / e with e from the margins,
     NULL on margin rows.
     """
-    cube = df.cube(F.col(row).cast("string").alias(row), F.col(col).cast("string").alias(col)).agg(
+    base = df.select(F.col(row).cast("string").alias(row), F.col(col).cast("string").alias(col))
+    cube = base.cube(row, col).agg(
         F.count("*").alias("n"), F.grouping(row).alias("_gr"), F.grouping(col).alias("_gc"))
     cube = cube.withColumns({
         row: F.when(F.col("_gr") == 1, F.lit(all_label)).otherwise(F.col(row)),
         col: F.when(F.col("_gc") == 1, F.lit(all_label)).otherwise(F.col(col))})
     row_tot = cube.where((F.col("_gc") == 1) & (F.col("_gr") == 0)).select(row, F.col("n").alias("_rt"))
     col_tot = cube.where((F.col("_gr") == 1) & (F.col("_gc") == 0)).select(col, F.col("n").alias("_ct"))
-    total = cube.where((F.col("_gr") == 1) & (F.col("_gc") == 1)).select(F.col("n").alias("_t"))
-    out = (cube.join(F.broadcast(total), how="cross")
+    total = df.count()
+    out = (cube.withColumn("_t", F.lit(total))
            .join(row_tot, on=row, how="left").join(col_tot, on=col, how="left"))
     # margin rows: their row / column totals are the margin itself or the grand total
     rt = F.when(F.col("_gr") == 1, F.col("_t")).otherwise(F.col("_rt"))
