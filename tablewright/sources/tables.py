@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.session import ship_package
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One Parquet table ``<root>/<name>.parquet``; Catalyst prunes and pushes down."""
+    ship_package(spark)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
