@@ -86,3 +86,41 @@ def project(vector: Column | str, matrix: np.ndarray, offset: np.ndarray | None
             total = total + t
         outs.append(total)
     return outs
+
+
+def moment_sums_by(df: DataFrame, x: str, y: str, key: str) -> dict:
+    """Per value of ``key`` (e.g. a fold): n, X'X, X'Y and Y'Y as NumPy arrays.
+
+    Each partition returns one block per key it holds; the driver adds the
+    blocks, so it holds (keys x partitions) small matrices, never rows.
+    """
+    data = df.select(F.col(key).alias("k"), F.col(x).cast("array<double>").alias("x"),
+                     F.col(y).cast("array<double>").alias("y"))
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for b in batches:
+            for k, g in b.groupby("k"):
+                X, Y = np.stack(g["x"].to_numpy()), np.stack(g["y"].to_numpy())
+                a = acc.setdefault(k, [0, 0.0, 0.0, 0.0])
+                a[0] += X.shape[0]
+                a[1] = a[1] + X.T @ X
+                a[2] = a[2] + X.T @ Y
+                a[3] = a[3] + Y.T @ Y
+        for k, (n, xtx, xty, yty) in acc.items():
+            yield pd.DataFrame({"k": [k], "n": [n], "xtx": [np.ravel(xtx).tolist()], "xty": [np.ravel(xty).tolist()],
+                                "yty": [np.ravel(yty).tolist()]})
+
+    schema = f"k {df.schema[key].dataType.simpleString()}, n long, xtx array<double>, xty array<double>, yty array<double>"
+    out: dict = {}
+    for r in data.mapInPandas(partial, schema).collect():
+        d = int(round(len(r["xtx"]) ** 0.5))
+        e = len(r["xty"]) // d
+        block = {"n": r["n"], "xtx": np.array(r["xtx"]).reshape(d, d), "xty": np.array(r["xty"]).reshape(d, e),
+                 "yty": np.array(r["yty"]).reshape(e, e)}
+        if r["k"] in out:
+            for name in block:
+                out[r["k"]][name] = out[r["k"]][name] + block[name]
+        else:
+            out[r["k"]] = block
+    return out
