@@ -39,6 +39,14 @@ def positive_log(value: Column | str) -> Column:
     return F.when(v > 0, F.ln(v))
 
 
+def flat_rate_instalment(principal: Column | str, term: Column | str, rate: float) -> Column:
+    """The variant instalment P R (1 + R)^n / (1 + R^(n - 1)) with a per-period rate R, kept
+    for comparison with older feature sets; NULL when P or n is NULL or n <= 0."""
+    p, n = _c(principal), _c(term)
+    return F.when(p.isNotNull() & n.isNotNull() & (n > 0),
+                  p * F.lit(rate) * F.pow(F.lit(1.0 + rate), n) / (F.lit(1.0) + F.pow(F.lit(rate), n - 1)))
+
+
 def annuity_instalment(principal: Column | str, term: Column | str, annual_rate: float) -> Column:
     """Monthly instalment P r (1+r)^n / ((1+r)^n - 1) with r = annual_rate / 12.
 

@@ -84,3 +84,12 @@ def filter_by_vocab(df: DataFrame, vocab: DataFrame, column: str, keep: bool = T
 
 def coalesce_cols(*cols: Column) -> Column:
     return F.coalesce(*cols)
+
+
+def normalize_schema(df: DataFrame, casts: dict[str, str] | None = None) -> DataFrame:
+    """Lower-case column names and cast chosen columns; unparseable values become NULL
+    (``try_cast``) instead of failing the job."""
+    out = df.toDF(*[c.lower() for c in df.columns])
+    for name, dtype in (casts or {}).items():
+        out = out.withColumn(name, F.col(name).try_cast(dtype))
+    return out
