@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import unit_hash
 from tablewright.operators import evaluate
-from tablewright.operators.learn import prep_stages, with_doubles
+from tablewright.operators.learn import parallel_map, prep_stages, with_doubles
 from tablewright.operators.similarity import blocked_top_k
 from tablewright.plans.census import HIGH_INCOME, LOW_INCOME, MISSING_TOKEN, NUMERIC_COLS, STRING_COLS, census
 from tablewright.session import work_dir
@@ -52,12 +52,14 @@ def income_level_classification(spark: SparkSession, root: str) -> DataFrame:
     df = cleaned(spark, root)
     train = write_table(df.where(F.col("split") == "train"), f"{out_dir}/train_clean")
     test = write_table(df.where(F.col("split") == "test"), f"{out_dir}/test_clean")
-    hold = fit_classifier(train.where(F.col("u") >= HOLDOUT)).transform(train.where(F.col("u") < HOLDOUT))
+    # the holdout model and the final model are independent fits: run them side by side
+    holdout_model, final_model = parallel_map(fit_classifier, [train.where(F.col("u") >= HOLDOUT), train], workers=2)
+    hold = holdout_model.transform(train.where(F.col("u") < HOLDOUT))
     hold = hold.withColumn("prediction", F.col("prediction").cast("int")).withColumn("label", F.col("label").cast("int"))
     write_table(evaluate.confusion_matrix(hold, "label", "prediction", [0, 1]), f"{out_dir}/holdout_confusion")
     m = evaluate.classification_metrics(hold, "label", "prediction", 1).first()
     write_metrics(spark, f"{out_dir}/metrics", {k: m[k] for k in ("accuracy", "precision", "recall", "f1")})
-    pred = fit_classifier(train).transform(test).select("record_id", F.col("prediction").cast("int").alias("prediction"))
+    pred = final_model.transform(test).select("record_id", F.col("prediction").cast("int").alias("prediction"))
     return write_table(pred, f"{out_dir}/predictions")
 
 

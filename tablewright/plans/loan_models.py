@@ -148,14 +148,18 @@ def loan_model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     results = [("majority_baseline", majority_accuracy(fit, fit)[1], majority_accuracy(fit, hold)[1])]
 
     def run(item):
-        name, (est, one_hot) = item
+        name, spec = item
+        if name == "k_nearest_neighbours":
+            return name, accuracy(knn_scores(fit, fit)), accuracy(knn_scores(fit, hold))
+        if name == "margin_classifier":
+            margin = fit_margin(fit)
+            return name, accuracy(margin(fit)), accuracy(margin(hold))
+        est, one_hot = spec
         model = fit_pipeline(est, fit, one_hot=one_hot)
         return name, accuracy(model.transform(fit)), accuracy(model.transform(hold))
 
-    results += parallel_map(run, classifiers().items(), workers=4)
-    results.append(("k_nearest_neighbours", accuracy(knn_scores(fit, fit)), accuracy(knn_scores(fit, hold))))
-    margin = fit_margin(fit)
-    results.append(("margin_classifier", accuracy(margin(fit)), accuracy(margin(hold))))
+    learners = [*classifiers().items(), ("k_nearest_neighbours", None), ("margin_classifier", None)]
+    results += parallel_map(run, learners, workers=6)
     ordered = sorted(results, key=lambda r: (-r[2], r[0]))
     rows = [(n, float(tr), float(te), i + 1) for i, (n, tr, te) in enumerate(ordered)]
     return spark.createDataFrame(rows, "model string, train_accuracy double, test_accuracy double, rank int")
