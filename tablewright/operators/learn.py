@@ -108,3 +108,21 @@ def tree_rules(debug_string: str) -> list[tuple[int, str, float]]:
             rules.append((leaf, " and ".join(c for _, c in stack) or "always", float(m_pred.group(1))))
             leaf += 1
     return rules
+
+
+def cross_validate(df: DataFrame, estimator, evaluator, fold_col: str = "fold", workers: int = 4) -> DataFrame:
+    """Train and test score of ``estimator`` per fold (fit on the other folds), plus rows
+    'mean' and 'sd' (sample). Folds are fitted concurrently over the cached input."""
+    data = df.cache()
+    folds = sorted(r[fold_col] for r in data.select(fold_col).distinct().collect())
+
+    def run(f):
+        model = estimator.fit(data.where(F.col(fold_col) != f))
+        return (str(f), float(evaluator.evaluate(model.transform(data.where(F.col(fold_col) != f)))),
+                float(evaluator.evaluate(model.transform(data.where(F.col(fold_col) == f)))))
+
+    rows = parallel_map(run, folds, workers=workers)
+    train, test = np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
+    sd = (lambda a: float(a.std(ddof=1)) if len(a) > 1 else float("nan"))
+    rows += [("mean", float(train.mean()), float(test.mean())), ("sd", sd(train), sd(test))]
+    return df.sparkSession.createDataFrame(rows, "fold string, train_score double, test_score double")

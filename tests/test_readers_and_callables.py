@@ -83,3 +83,25 @@ def test_callable_wrappers(spark):
     assert {r["g"]: r["m"] for r in means} == {"a": 2.0, "b": 5.0}
     scorer = make_scorer(lambda y, p: F.avg((y == p).cast("double")), label="label", prediction="label")
     assert scorer.evaluate(df) == 1.0 and scorer.isLargerBetter()
+
+
+def test_cross_validate_matches_manual_folds(spark):
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import LinearRegression
+
+    from tablewright.operators.learn import cross_validate
+
+    rng = np.random.default_rng(3)
+    rows = [(float(x), float(2 * x + rng.normal()), i % 4) for i, x in enumerate(rng.normal(size=200))]
+    df = VectorAssembler(inputCols=["x"], outputCol="features").transform(
+        spark.createDataFrame(rows, "x double, label double, fold int"))
+    ev = RegressionEvaluator(metricName="rmse")
+    out = {r["fold"]: r for r in cross_validate(df, LinearRegression(), ev).collect()}
+    for f in range(4):
+        tr = [r for r in rows if r[2] != f]
+        te = [r for r in rows if r[2] == f]
+        slope, icpt = np.polyfit([r[0] for r in tr], [r[1] for r in tr], 1)
+        want = math.sqrt(np.mean([(r[1] - slope * r[0] - icpt) ** 2 for r in te]))
+        assert out[str(f)]["test_score"] == pytest.approx(want, rel=1e-6)
+    assert out["mean"]["test_score"] == pytest.approx(np.mean([out[str(f)]["test_score"] for f in range(4)]))
