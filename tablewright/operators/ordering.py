@@ -19,6 +19,15 @@ from tablewright.operators.relational import join_null_safe
 from tablewright.session import cut_lineage
 
 DEFAULT_BUCKETS = 64
+# Rows a single bucket (one window task) should hold at most, on average.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 100_000
+
+
+def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """Buckets needed so that each holds about ``rows_per_bucket`` rows (one count action)."""
+    n = df.count()
+    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-n // rows_per_bucket))))
 
 
 def _names(cols: Sequence[Column | str]) -> list[Column]:
@@ -27,7 +36,7 @@ def _names(cols: Sequence[Column | str]) -> list[Column]:
 
 def running_totals(df: DataFrame, order_by: Sequence[Column | str], values: dict[str, Column | str],
                    partition_by: Sequence[str] = (), bucket: Column | None = None,
-                   n_buckets: int = DEFAULT_BUCKETS, with_group_totals: bool = False) -> DataFrame:
+                   n_buckets: int | None = None, with_group_totals: bool = False) -> DataFrame:
     """Inclusive running sums of ``values`` within ``partition_by`` in ``order_by`` order.
 
     ``order_by`` must be a total order (add a unique key to break ties).
@@ -41,6 +50,7 @@ def running_totals(df: DataFrame, order_by: Sequence[Column | str], values: dict
     order = _names(order_by)
     parts = list(partition_by)
     if bucket is None:
+        n_buckets = n_buckets or bucket_count(df)
         ranged = df.repartitionByRange(n_buckets, *[F.col(p) for p in parts], *order)
         data = cut_lineage(ranged.withColumn("_bucket", F.spark_partition_id()))
     else:
@@ -66,7 +76,7 @@ def running_totals(df: DataFrame, order_by: Sequence[Column | str], values: dict
 
 
 def ordered_positions(df: DataFrame, order_by: Sequence[Column | str], partition_by: Sequence[str] = (),
-                      bucket: Column | None = None, n_buckets: int = DEFAULT_BUCKETS,
+                      bucket: Column | None = None, n_buckets: int | None = None,
                       name: str = "position", with_group_size: bool = False) -> DataFrame:
     """1-based position of each row within ``partition_by`` in ``order_by`` order."""
     out = running_totals(df, order_by, {name: F.lit(1)}, partition_by, bucket, n_buckets,

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.operators.ordering import running_totals
+from tablewright.operators.ordering import ordered_positions, running_totals
 from tablewright.operators.relational import join_null_safe
 
 
@@ -276,6 +276,6 @@ def level_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Distinct non-NULL levels per column, coded 0..k-1 in code-point order, with k."""
     base = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
     levels = base.unpivot([], list(columns), "column", "level").where(F.col("level").isNotNull()).distinct()
-    w = Window.partitionBy("column").orderBy("level")
-    coded = levels.withColumn("code", (F.row_number().over(w) - 1).cast("int"))
-    return coded.withColumn("k", F.count("*").over(Window.partitionBy("column")).cast("int"))
+    coded = ordered_positions(levels, ["level"], partition_by=["column"], name="_pos", with_group_size=True)
+    return coded.select("column", "level", (F.col("_pos") - 1).cast("int").alias("code"),
+                        F.col("group_size").cast("int").alias("k"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import unit_hash
-from tablewright.operators.ordering import hash_bucket, ordered_positions
+from tablewright.operators.ordering import bucket_count, hash_bucket, ordered_positions
 
 
 def _c(c: Column | str) -> Column:
@@ -32,13 +32,14 @@ def repeat_rows(df: DataFrame, repeats: int, name: str = "repeat") -> DataFrame:
 
 
 def repeated_positions(df: DataFrame, key: str, repeats: int, strata: Sequence[str] = (),
-                       seed: str = "42", n_buckets: int = 64) -> DataFrame:
+                       seed: str = "42", n_buckets: int | None = None) -> DataFrame:
     """Per repeat r, each row's 1-based position within its stratum, ordered by
     u(key || ':' || r) then key, plus the stratum size (``group_size``).
 
     The draw leads the order and is uniform, so ``floor(u * B)`` buckets rank
     the rows in parallel with exact global positions.
     """
+    n_buckets = n_buckets or bucket_count(df)
     rep = repeat_rows(df, repeats)
     rep = rep.withColumn("_u", unit_hash(F.concat(F.col(key).cast("string"), F.lit(":"), F.col("repeat").cast("string")), seed))
     return ordered_positions(rep, ["_u", key], partition_by=[*strata, "repeat"], bucket=hash_bucket("_u", n_buckets),
@@ -57,9 +58,10 @@ def oversample(df: DataFrame, label: str, minority, rate: int, name: str = "copy
 
 
 def minibatches(df: DataFrame, key: str, epochs: int, batch_size: int, seed: str = "42",
-                n_buckets: int = 64) -> DataFrame:
+                n_buckets: int | None = None) -> DataFrame:
     """Per-epoch shuffle into batches: order by u(key || ':' || epoch), ties by key;
     batch = floor((position - 1) / batch_size)."""
+    n_buckets = n_buckets or bucket_count(df)
     rep = df.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(epochs))))
     rep = rep.withColumn("_u", unit_hash(F.concat(F.col(key).cast("string"), F.lit(":"), F.col("epoch").cast("string")), seed))
     pos = ordered_positions(rep, ["_u", key], partition_by=["epoch"], bucket=hash_bucket("_u", n_buckets))
