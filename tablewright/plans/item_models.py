@@ -33,7 +33,7 @@ def cleaned_for_model(df: DataFrame, fit_rows: DataFrame) -> DataFrame:
 
 
 def gbt() -> GBTRegressor:
-    return GBTRegressor(labelCol="y", maxIter=40, maxDepth=4, stepSize=0.1, seed=42)
+    return GBTRegressor(labelCol="y", maxIter=40, maxDepth=3, stepSize=0.1, minInstancesPerNode=10, seed=42)
 
 
 def fit_model(fit: DataFrame):
