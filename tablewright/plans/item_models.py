@@ -97,8 +97,9 @@ def sales_validation_curve(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- recursive feature elimination
 
 RFE_NUMERIC = ["item_mrp", "item_visibility", "item_weight", "outlet_years"]
-RFE_LEVELS = {"outlet_type": ["Grocery Store", "Supermarket A", "Supermarket B", "Supermarket C"],
-              "item_fat_content": ["Low Fat", "Regular", "Non-Edible"]}
+RFE_CATEGORIES = ["outlet_type", "item_fat_content"]
+# A category with more levels than this is left out of the least-squares design.
+RFE_MAX_LEVELS = 50
 
 
 def _solve(xtx: np.ndarray, xty: np.ndarray, cols: list[int]) -> np.ndarray:
@@ -123,7 +124,11 @@ def recursive_feature_elimination(spark: SparkSession, root: str) -> DataFrame:
     means = df.agg(*[F.avg(c).alias(c) for c in RFE_NUMERIC]).collect()[0]
     names = list(RFE_NUMERIC)
     cols = [F.coalesce(F.col(c), F.lit(means[c])) for c in RFE_NUMERIC]
-    for col, levels in RFE_LEVELS.items():
+    for col in RFE_CATEGORIES:
+        levels = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
+                        .limit(RFE_MAX_LEVELS + 1).collect())
+        if len(levels) > RFE_MAX_LEVELS:
+            continue
         for lv in levels[1:]:
             names.append(f"{col}={lv}")
             cols.append((F.col(col) == lv).cast("double"))
