@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.features import recode
 from tablewright.functions.hashing import join_key, sql_unit_hash, unit_hash
 from tablewright.operators import evaluate, profile
 from tablewright.operators.clean import apply_group_fill
@@ -42,9 +43,8 @@ def row_key() -> F.Column:
 # ---------------------------------------------------------------- cleaning
 
 def fat_content(col: str = "item_fat_content", item: str = "item_identifier") -> F.Column:
-    t = F.trim(col)
-    merged = F.when(F.lower(t).isin("lf", "low fat"), F.lit("Low Fat")).when(F.lower(t) == "reg", F.lit("Regular")) \
-        .otherwise(t)
+    """Trimmed fat content with spellings merged (case ignored); non-edible families win."""
+    merged = recode(col, FAT_CONTENT_SPELLINGS, trim=True, fold_case=True)
     return F.when(F.col(item).startswith(NON_EDIBLE_PREFIX), F.lit(NON_EDIBLE)).otherwise(merged)
 
 
