@@ -105,3 +105,23 @@ def ordinal_code(value: Column | str, levels: Sequence[str], start: int = 0) ->
     """Position of the value in a given level order, counted from ``start``; unknown gives NULL."""
     pos = F.array_position(F.array(*[F.lit(x) for x in levels]), _c(value))
     return F.when(pos > 0, pos - 1 + F.lit(start)).cast("int")
+
+
+def apply_rules(value: Column | str, rules: Sequence[tuple[Column, Column]]) -> Column:
+    """Ordered conditional overwrites where the last matching rule wins, even over a
+    non-NULL value; rows no rule matches keep ``value``."""
+    out = _c(value)
+    for cond, result in rules:
+        out = F.when(cond, result).otherwise(out)
+    return out
+
+
+def contains_flag(value: Column | str, pattern: str, yes: str = "Y", no: str = "N") -> Column:
+    """'Y' when the text matches the regular expression, else 'N' (NULL stays NULL)."""
+    v = _c(value)
+    return F.when(v.isNull(), F.lit(None)).when(v.rlike(pattern), F.lit(yes)).otherwise(F.lit(no))
+
+
+def prefix(value: Column | str, n: int) -> Column:
+    """First ``n`` characters (an id family, ticket prefix or deck letter)."""
+    return F.substring(_c(value), 1, n)

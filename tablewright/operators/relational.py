@@ -93,3 +93,46 @@ def normalize_schema(df: DataFrame, casts: dict[str, str] | None = None) -> Data
     for name, dtype in (casts or {}).items():
         out = out.withColumn(name, F.col(name).try_cast(dtype))
     return out
+
+
+def sort_rows(df: DataFrame, by: Sequence[Column | str], limit: int | None = None) -> DataFrame:
+    """Rows in order (ties broken by the given columns only); the first ``limit`` rows when set
+    (Spark plans a distributed top-n)."""
+    out = df.orderBy(*by)
+    return out.limit(limit) if limit is not None else out
+
+
+def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Distinct combinations of ``columns`` (NULL is a value)."""
+    return df.select(*columns).distinct()
+
+
+def unstack_splits(df: DataFrame, split_col: str = "split") -> tuple[DataFrame, DataFrame]:
+    """The train and test rows of a stacked table."""
+    return df.where(F.col(split_col) == "train"), df.where(F.col(split_col) == "test")
+
+
+def attach_labels(items: DataFrame, labels: DataFrame, key: Sequence[str] | str,
+                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Left lookup of labels by key; the label table is broadcast only after its size is checked."""
+    return items.join(broadcast_if_small(labels, max_broadcast_rows), on=key, how="left")
+
+
+def bind_columns(left: DataFrame, right: DataFrame, key: Sequence[str] | str) -> DataFrame:
+    """Recombine column blocks of the same rows by key (never by position)."""
+    return left.join(right, on=key, how="inner")
+
+
+def compare_levels(df: DataFrame, columns: Sequence[str], split_col: str = "split") -> DataFrame:
+    """Level counts per side of a train / test table, flagging levels seen on one side only."""
+    long = df.select(split_col, *[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
+        [split_col], list(columns), "column", "level")
+    counts = long.groupBy("column", "level").agg(
+        F.count_if(F.col(split_col) == "train").alias("n_train"),
+        F.count_if(F.col(split_col) == "test").alias("n_test"))
+    return counts.withColumn("one_sided", (F.col("n_train") == 0) != (F.col("n_test") == 0))
+
+
+def group_summary(df: DataFrame, by: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
+    """Pivot-table style summary: named aggregate expressions per group (partial aggregation)."""
+    return df.groupBy(*by).agg(*[expr.alias(name) for name, expr in aggs.items()])

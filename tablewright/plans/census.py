@@ -13,6 +13,7 @@ from tablewright.functions.features import right_closed_bins, zero_flag
 from tablewright.functions.hashing import sql_unit_hash, unit_hash
 from tablewright.operators import evaluate, profile
 from tablewright.operators.clean import apply_rare_levels, fit_rare_levels
+from tablewright.operators.relational import compare_levels
 from tablewright.operators.sampling import oversample, undersample
 from tablewright.operators.selection import information_gain
 from tablewright.session import work_dir
@@ -165,12 +166,7 @@ STRONG_CORRELATIONS_SQL = _corr_sql()
 
 def train_test_level_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Level counts of the category columns in train and test, flagging one-sided levels."""
-    df = trimmed_strings(census(spark, root))
-    long = df.unpivot(["split"], STRING_COLS, "column", "level")
-    counts = long.groupBy("column", "level").agg(
-        F.count_if(F.col("split") == "train").alias("n_train"),
-        F.count_if(F.col("split") == "test").alias("n_test"))
-    return counts.withColumn("one_sided", (F.col("n_train") == 0) != (F.col("n_test") == 0))
+    return compare_levels(trimmed_strings(census(spark, root)), STRING_COLS)
 
 
 TRAIN_TEST_LEVEL_COMPARISON_SQL = 'SELECT "column", level, n_train, n_test, (n_train = 0) != (n_test = 0) AS one_sided FROM (' + \

@@ -105,3 +105,25 @@ def test_cross_validate_matches_manual_folds(spark):
         want = math.sqrt(np.mean([(r[1] - slope * r[0] - icpt) ** 2 for r in te]))
         assert out[str(f)]["test_score"] == pytest.approx(want, rel=1e-6)
     assert out["mean"]["test_score"] == pytest.approx(np.mean([out[str(f)]["test_score"] for f in range(4)]))
+
+
+def test_relational_helpers_and_rules(spark):
+    from tablewright.functions.features import apply_rules, contains_flag, prefix
+    from tablewright.operators.relational import (attach_labels, compare_levels, group_summary, sort_rows,
+                                                  unstack_splits)
+
+    df = spark.createDataFrame([(1, "a", "train", "C85 C86"), (2, "b", "test", "E7"), (3, "a", "test", None)],
+                               "id int, lv string, split string, cabin string")
+    lv = {(r["column"], r["level"]): r for r in compare_levels(df, ["lv"]).collect()}
+    assert lv[("lv", "b")]["one_sided"] and not lv[("lv", "a")]["one_sided"]
+    assert [r["id"] for r in sort_rows(df, [F.col("id").desc()], 2).collect()] == [3, 2]
+    train, test = unstack_splits(df)
+    assert train.count() == 1 and test.count() == 2
+    labels = spark.createDataFrame([(1, "x")], "id int, label string")
+    assert attach_labels(df, labels, "id").where("label IS NULL").count() == 2
+    s = {r["lv"]: r["n"] for r in group_summary(df, ["lv"], {"n": F.count("*")}).collect()}
+    assert s == {"a": 2, "b": 1}
+    out = df.select("id", apply_rules("lv", [(F.col("id") > 1, F.lit("late")), (F.col("id") > 2, F.lit("last"))]).alias("r"),
+                    contains_flag(F.trim("cabin"), " ").alias("multi"), prefix("cabin", 1).alias("deck")).collect()
+    got = {r["id"]: (r["r"], r["multi"], r["deck"]) for r in out}
+    assert got == {1: ("a", "Y", "C"), 2: ("late", "N", "E"), 3: ("last", None, None)}
