@@ -115,6 +115,29 @@ def image_channel_statistics(spark: SparkSession, root: str) -> DataFrame:
     return channel_statistics(valid(spark, root).where(F.col("split") == "train"))
 
 
+IMAGE_CHANNEL_STATISTICS_SQL = f"""
+WITH v AS (SELECT collection, channels, hex(pixels) AS hx, unnest(range(octet_length(pixels))) AS i
+           FROM images WHERE split = 'train' AND {VALID_SQL}),
+b AS (SELECT collection, (i % channels)::INT AS channel, ('0x' || substr(hx, 2 * i + 1, 2))::INT / 255.0 AS x FROM v)
+SELECT collection, channel, count(*) AS n_values, avg(x) AS mean, stddev_pop(x) AS std FROM b GROUP BY ALL
+"""
+
+
+def _byte_sql(offset: str) -> str:
+    return f"('0x' || substr(hx, 2 * ({offset}) + 1, 2))::INT::DOUBLE"
+
+
+IMAGE_GRAYSCALE_FLATTEN_SQL = f"""
+WITH v AS (SELECT image_id, height, width, channels, hex(pixels) AS hx, unnest(range(height * width)) AS p
+           FROM images WHERE {VALID_SQL}),
+g AS (SELECT image_id, height, width, p,
+        CASE WHEN channels = 3 THEN (0.299 * {_byte_sql('3 * p')} + 0.587 * {_byte_sql('3 * p + 1')}
+                                     + 0.114 * {_byte_sql('3 * p + 2')}) / 255.0
+             ELSE {_byte_sql('p')} / 255.0 END AS x FROM v)
+SELECT image_id, list(x ORDER BY p) AS gray, height, width FROM g GROUP BY image_id, height, width
+"""
+
+
 def image_normalization(spark: SparkSession, root: str) -> DataFrame:
     """Channel-first values standardised by the collection's training channel statistics."""
     df = valid(spark, root)
