@@ -149,6 +149,19 @@ def image_normalization(spark: SparkSession, root: str) -> DataFrame:
     return df.select("image_id", img.standardized_udf(stats).alias("values"), "height", "width", "channels")
 
 
+IMAGE_NORMALIZATION_SQL = f"""
+WITH st AS ({IMAGE_CHANNEL_STATISTICS_SQL}),
+v AS (SELECT image_id, collection, height, width, channels, hex(pixels) AS hx, unnest(range(octet_length(pixels))) AS p
+      FROM images WHERE {VALID_SQL}),
+x AS (SELECT image_id, collection, height, width, channels, p % channels AS ch, p // channels AS pix,
+             ('0x' || substr(hx, 2 * p + 1, 2))::INT / 255.0 AS b FROM v)
+SELECT image_id, list(CASE WHEN st.std IS NULL OR st.std = 0 THEN 0.0 ELSE (b - st.mean) / st.std END
+                      ORDER BY ch * height * width + pix) AS "values", height, width, channels
+FROM x LEFT JOIN st ON st.collection = x.collection AND st.channel = x.ch
+GROUP BY image_id, height, width, channels
+"""
+
+
 def image_grayscale_flatten(spark: SparkSession, root: str) -> DataFrame:
     """One gray channel per valid image, flattened row-major, in [0, 1]."""
     return valid(spark, root).select("image_id", img.gray_udf().alias("gray"), "height", "width")
@@ -173,6 +186,21 @@ def face_crops(spark: SparkSession, root: str) -> DataFrame:
                                                "crop_width", "crop_height", "pixels")
 
 
+FACE_CROPS_SQL = f"""
+WITH f AS (SELECT * FROM images WHERE collection = 'faces' AND {VALID_SQL}),
+b AS (SELECT DISTINCT image_id, box_no, x, y, w, h FROM face_boxes),
+nb AS (SELECT image_id, count(*)::INT AS n_boxes FROM b GROUP BY 1),
+k AS (SELECT f.image_id, b.box_no, f.label, nb.n_boxes, f.width AS iw, f.channels AS nc, hex(f.pixels) AS hx,
+             greatest(b.x, 0) AS c0, least(f.width, b.x + b.w) AS c1, greatest(b.y, 0) AS r0, least(f.height, b.y + b.h) AS r1
+      FROM f JOIN b USING (image_id) JOIN nb USING (image_id)),
+rr AS (SELECT *, unnest(range(r0, r1)) AS r FROM k WHERE c1 > c0 AND r1 > r0),
+px AS (SELECT *, unnest(range(c0, c1)) AS c FROM rr)
+SELECT image_id, box_no, label, n_boxes, n_boxes = 1 AS for_training, (c1 - c0)::INT AS crop_width,
+  (r1 - r0)::INT AS crop_height, unhex(string_agg(substr(hx, 2 * ((r * iw + c) * nc) + 1, 2 * nc), '' ORDER BY r, c)) AS pixels
+FROM px GROUP BY image_id, box_no, label, n_boxes, c0, c1, r0, r1
+"""
+
+
 def face_identification(spark: SparkSession, root: str) -> DataFrame:
     """Name each probe face by the nearest gallery face under chi-square distance of gridded LBP
     histograms. The gallery is the single-face training images outside a hashed quarter; every
@@ -203,6 +231,23 @@ def image_augmentation(spark: SparkSession, root: str) -> DataFrame:
     return df.select("image_id", "copy", "label", img.augment_udf().alias("pixels"))
 
 
+IMAGE_AUGMENTATION_SQL = f"""
+WITH p AS (SELECT image_id, label, height AS ih, width AS iw, channels AS nc, hex(pixels) AS hx,
+             (floor(9 * {sql_unit_hash("CAST(image_id AS VARCHAR) || ':s'")}) - 4)::INT AS sx,
+             (floor(9 * {sql_unit_hash("CAST(image_id AS VARCHAR) || ':t'")}) - 4)::INT AS ty
+           FROM images WHERE collection = 'signs' AND split = 'train' AND {VALID_SQL}),
+cp AS (SELECT *, unnest([0, 1, 2]) AS copy FROM p),
+px AS (SELECT *, unnest(range(ih * iw)) AS q FROM cp),
+m AS (SELECT image_id, label, copy, q,
+        CASE copy WHEN 0 THEN substr(hx, 2 * q * nc + 1, 2 * nc)
+                  WHEN 1 THEN substr(hx, 2 * ((q // iw) * iw + (iw - 1 - q % iw)) * nc + 1, 2 * nc)
+                  ELSE CASE WHEN q // iw - ty >= 0 AND q // iw - ty < ih AND q % iw - sx >= 0 AND q % iw - sx < iw
+                            THEN substr(hx, 2 * ((q // iw - ty) * iw + (q % iw - sx)) * nc + 1, 2 * nc)
+                            ELSE repeat('00', nc) END END AS hb FROM px)
+SELECT image_id, copy::INT AS copy, label, unhex(string_agg(hb, '' ORDER BY q)) AS pixels FROM m GROUP BY image_id, copy, label
+"""
+
+
 def conv_features(spark: SparkSession, root: str) -> DataFrame:
     """Convolution (Sobel, Laplacian, blur), ReLU and 2 x 2 max-pool features of digit images."""
     df = valid(spark, root).where(F.col("collection") == "digits")
