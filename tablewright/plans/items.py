@@ -23,7 +23,7 @@ from tablewright.sources.tables import read_table, write_table
 FAT_CONTENT_SPELLINGS = {"lf": "Low Fat", "low fat": "Low Fat", "reg": "Regular"}
 NON_EDIBLE_PREFIX, NON_EDIBLE = "NC", "Non-Edible"
 # Outlet age is measured against this year.
-REFERENCE_YEAR = 2013
+OUTLET_AGE_YEAR = 2013
 ENCODED_COLS = ["item_type", "outlet_identifier", "outlet_type", "outlet_location_type"]
 SCALED_COLS = ["item_weight", "item_visibility", "item_mrp"]
 SUMMARY_COLS = ["item_weight", "item_visibility", "item_mrp", "outlet_establishment_year", "item_outlet_sales"]
@@ -63,7 +63,7 @@ def clean_items(df: DataFrame, stats_rows: DataFrame | None = None) -> DataFrame
         .otherwise(F.col("item_visibility"))).drop("_v")
     out = apply_group_fill(out, "outlet_size", sizes, ["outlet_type"], "_s")
     return out.withColumns({
-        "outlet_years": (F.lit(REFERENCE_YEAR) - F.col("outlet_establishment_year")).cast("int"),
+        "outlet_years": (F.lit(OUTLET_AGE_YEAR) - F.col("outlet_establishment_year")).cast("int"),
         "item_category": F.substring("item_identifier", 1, 2)})
 
 
