@@ -8,6 +8,7 @@ functions extend the lazy plan with that state, unchanged for new data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +30,13 @@ def add_missing_flags(df: DataFrame, columns: Sequence[str], suffix: str = "_mis
 
 def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
     """Most frequent non-NULL value of each column (ties: lowest), via a distributed top-1."""
-    out = {}
-    for c in columns:
+    def mode(c: str):
         top = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count("*").alias("_n"))
                .orderBy(F.col("_n").desc(), F.col(c)).limit(1).collect())
-        out[c] = top[0][c] if top else None
-    return out
+        return c, (top[0][c] if top else None)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(columns)))) as pool:
+        return dict(pool.map(mode, columns))
 
 
 def fit_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
