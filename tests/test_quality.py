@@ -98,3 +98,50 @@ def test_census_classifier_beats_guessing(spark, root):
     p, q = fit.agg(F.avg("label")).first()[0], hold.agg(F.avg("label")).first()[0]
     assert m["accuracy"] >= 0.85
     assert (m["f1"] or 0.0) > 2 * p * q / (p + q)
+
+
+def test_word_vector_pca_matches_numpy(spark, root):
+    import numpy as np
+
+    rows = read_table(spark, root, "word_vectors").where("lang = 'en' AND size(vector) = 50").collect()
+    X = np.array([r["vector"] for r in rows], dtype=np.float64)
+    vals, vecs = np.linalg.eigh(np.cov(X, rowvar=False))
+    order = np.argsort(vals)[::-1][:2]
+    comps = vecs[:, order]
+    for j in range(2):
+        if comps[np.argmax(np.abs(comps[:, j])), j] < 0:
+            comps[:, j] *= -1
+    proj = (X - X.mean(axis=0)) @ comps
+    out = words.word_vector_pca(spark, root).collect()
+    assert len(out) == len(rows)
+    assert out[0]["explained_1"] == pytest.approx(vals[order[0]]) and out[0]["explained_2"] == pytest.approx(vals[order[1]])
+    got = sorted((r["word"], round(r["pc1"], 6), round(r["pc2"], 6)) for r in out)
+    want = sorted((r["word"], round(float(a), 6), round(float(b), 6)) for r, (a, b) in zip(rows, proj))
+    assert got == want
+
+
+def test_correlated_feature_drop_matches_numpy(spark, root):
+    import numpy as np
+
+    from tablewright.operators.selection import correlated_drop
+    from tablewright.plans import items
+
+    cols = items.CORR_COLS
+    rows = read_table(spark, root, "item_outlet_sales").where("split = 'train'").select(*cols).dropna().collect()
+    C = np.corrcoef(np.array([[r[c] for c in cols] for r in rows], dtype=np.float64), rowvar=False)
+    corr = {(a, b): C[i, j] for i, a in enumerate(cols) for j, b in enumerate(cols) if i < j}
+    mean_abs, dropped = correlated_drop(corr, cols, 0.7)
+    out = {r["column"]: r for r in items.correlated_feature_drop(spark, root).collect()}
+    for c in cols:
+        assert out[c]["mean_abs_corr"] == pytest.approx(mean_abs[c]) and out[c]["dropped"] == (c in dropped)
+
+
+def test_lsh_cosines_are_exact(spark, root):
+    import numpy as np
+
+    emb = {r["tweet_id"]: np.array(r["vector"]) for r in tweets.tweet_embeddings(spark, root).collect()}
+    for r in tweets.tweet_neighbours_lsh(spark, root).collect():
+        a, b = emb[r["tweet_id"]], emb[r["neighbour_id"]]
+        na, nb = np.linalg.norm(a), np.linalg.norm(b)
+        want = 0.0 if na == 0 or nb == 0 else float(a @ b / (na * nb))
+        assert r["cosine"] == pytest.approx(want, abs=1e-9)
