@@ -145,3 +145,23 @@ def test_lsh_cosines_are_exact(spark, root):
         na, nb = np.linalg.norm(a), np.linalg.norm(b)
         want = 0.0 if na == 0 or nb == 0 else float(a @ b / (na * nb))
         assert r["cosine"] == pytest.approx(want, abs=1e-9)
+
+
+def test_stack_no_worse_than_best_base(spark, root):
+    scored = purchase_models.stacked_holdout_scores(spark, root).cache()
+
+    def err(col):
+        return math.sqrt(scored.agg(F.avg((F.col("y") - F.col(col)) ** 2)).first()[0])
+
+    best = min(err(n) for n in purchase_models.BASE_LEARNERS)
+    assert err("prediction") <= 1.02 * best
+
+
+def test_validation_curve_law(spark, root):
+    from tablewright.plans import item_models, items
+
+    curve = sorted(item_models.sales_validation_curve(spark, root).collect(), key=lambda r: r["max_depth"])
+    train = [r["train_rmse_mean"] for r in curve]
+    assert all(b <= a * 1.01 for a, b in zip(train, train[1:]))
+    mean_cv = {r["fold"]: r for r in items.sales_cross_validation(spark, root).collect()}["mean"]
+    assert curve[0]["test_rmse_mean"] < mean_cv["test_rmse"]
