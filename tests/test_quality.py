@@ -165,3 +165,45 @@ def test_validation_curve_law(spark, root):
     assert all(b <= a * 1.01 for a, b in zip(train, train[1:]))
     mean_cv = {r["fold"]: r for r in items.sales_cross_validation(spark, root).collect()}["mean"]
     assert curve[0]["test_rmse_mean"] < mean_cv["test_rmse"]
+
+
+def _loan_holdout(spark, root):
+    loans = read_table(spark, root, "loan_applications").where("split = 'train' AND loan_status IS NOT NULL")
+    loans = loans.withColumn("u", unit_hash("loan_id"))
+    hold, fit = loans.where("u < 0.25"), loans.where("u >= 0.25")
+    major = fit.groupBy("loan_status").count().orderBy(F.desc("count"), "loan_status").first()[0]
+    return hold, _acc(hold.withColumn("m", F.lit(major)), "loan_status", "m")
+
+
+def test_loan_tree_and_margin_classifier(spark, root):
+    hold, majority = _loan_holdout(spark, root)
+    tree = loan_models.loan_decision_tree(spark, root).join(hold, "loan_id")
+    margin = loan_models.loan_margin_classifier(spark, root).join(hold, "loan_id")
+    assert tree.count() == hold.count() and tree.where("leaf IS NULL OR predicted IS NULL").count() == 0
+    assert _acc(tree, "predicted", "loan_status") > majority
+    assert _acc(margin, "predicted", "loan_status") >= majority
+
+
+def test_review_classifiers_beat_majority(spark, root):
+    from tablewright.plans import review_models
+
+    rv = read_table(spark, root, "reviews").dropDuplicates(["review_id"]).withColumn("u", unit_hash("review_id"))
+    test, train = rv.where("u < 0.2"), rv.where("u >= 0.2")
+    major = train.groupBy("sentiment").count().orderBy(F.desc("count"), "sentiment").first()[0]
+    majority = _acc(test.withColumn("m", F.lit(major)), "sentiment", "m")
+    logistic = review_models.review_sentiment_logistic(spark, root).join(test, "review_id")
+    tfidf = review_models.review_sentiment_tfidf(spark, root).join(test, "review_id")
+    assert _acc(logistic, "prediction", "sentiment") > max(0.5, majority)
+    assert _acc(tfidf, "prediction", "sentiment") > majority
+
+
+def test_feature_sets_beat_majority_on_sf01(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    p = read_table(spark, root, "passengers").where("split = 'train' AND survived IS NOT NULL")
+    p = p.withColumn("u", unit_hash("passenger_id"))
+    hold, fit = p.where("u < 0.25"), p.where("u >= 0.25")
+    major = fit.groupBy("survived").count().orderBy(F.desc("count"), "survived").first()[0]
+    majority = _acc(hold.withColumn("m", F.lit(major)), "survived", "m")
+    rows = passenger_models.feature_set_comparison(spark, root).collect()
+    assert {r["feature_set"] for r in rows} == {"class_title", "plus_family", "plus_ticket"}
+    assert all(r["accuracy"] > majority for r in rows)
