@@ -207,3 +207,31 @@ def test_feature_sets_beat_majority_on_sf01(spark):
     rows = passenger_models.feature_set_comparison(spark, root).collect()
     assert {r["feature_set"] for r in rows} == {"class_title", "plus_family", "plus_ticket"}
     assert all(r["accuracy"] > majority for r in rows)
+
+
+def test_dense_purchase_network_beats_mean(spark, root):
+    d = read_table(spark, root, "purchases").dropDuplicates().where("split = 'train' AND purchase IS NOT NULL")
+    d = d.withColumn("u", unit_hash(purchase_key()))
+    hold, mean = d.where("u < 0.25"), d.where("u >= 0.25").agg(F.avg("purchase")).first()[0]
+    base = math.sqrt(hold.agg(F.avg((F.col("purchase") - mean) ** 2)).first()[0])
+    pred = purchase_models.purchase_dense_network(spark, root).join(hold, ["user_id", "product_id", "recorded_at"])
+    assert pred.count() == hold.count()
+    assert math.sqrt(pred.agg(F.avg((F.col("purchase") - F.col("prediction")) ** 2)).first()[0]) < base
+
+
+def test_saved_model_scores_identically(spark, root):
+    out = loan_models.model_save_and_reload(spark, root)
+    hold, _ = _loan_holdout(spark, root)
+    assert out.count() == hold.count()
+    assert out.where(F.abs(F.col("probability") - F.col("probability_reloaded")) > 1e-12).count() == 0
+
+
+def test_loan_approval_model_beats_majority(spark, root):
+    from pyspark.ml.classification import GBTClassifier
+
+    fit, hold = loan_models.split_frames(spark, root)
+    model = loan_models.fit_pipeline(GBTClassifier(labelCol="y", maxIter=30, maxDepth=3, seed=42), fit, one_hot=False)
+    _, majority = loan_models.majority_accuracy(fit, hold)
+    assert loan_models.accuracy(model.transform(hold)) > majority
+    preds = loan_models.loan_approval_prediction(spark, root)
+    assert preds.where("loan_status NOT IN ('Y', 'N') OR loan_status IS NULL").count() == 0
