@@ -65,3 +65,11 @@ def tweet_tokens(clean_text: Column | str) -> Column:
 
 def letters_only(token: Column | str) -> Column:
     return _c(token).rlike(r"^\p{L}+$")
+
+
+def ngrams(tokens: Column | str, n: int, sep: str = " ") -> Column:
+    """Contiguous n-grams of a token array, joined by ``sep``; [] when there are fewer than n tokens."""
+    t = _c(tokens)
+    count = F.greatest(F.size(t) - n + 1, F.lit(0))
+    grams = F.transform(F.sequence(F.lit(1), count), lambda i: F.array_join(F.slice(t, i, n), sep))
+    return F.when(count > 0, grams).otherwise(F.array().cast("array<string>"))

@@ -78,6 +78,14 @@ def log_loss(df: DataFrame, truth: str, prob: str, eps: float = 1e-15) -> DataFr
     return df.agg(F.count("*").alias("n"), F.avg(-(y * F.ln(p) + (1 - y) * F.ln(1 - p))).alias("log_loss"))
 
 
+def categorical_log_loss(df: DataFrame, truth: str, probs: str, eps: float = 1e-15) -> DataFrame:
+    """n and mean of -ln p[true class] over rows, with ``probs`` an array of class probabilities
+    indexed by the integer class in ``truth``, clipped to [eps, 1 - eps]."""
+    p = F.element_at(F.col(probs), F.col(truth).cast("int") + 1)
+    p = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
+    return df.agg(F.count("*").alias("n"), F.avg(-F.ln(p)).alias("log_loss"))
+
+
 def roc_points(df: DataFrame, truth: str, score: str) -> DataFrame:
     """One ROC / PR point per distinct score t (predict 1 when score >= t) and the AUC.
 

@@ -59,6 +59,19 @@ def shifted(img: np.ndarray, right: int, down: int) -> np.ndarray:
     return out
 
 
+def rotated(img: np.ndarray, quarter_turns: int) -> np.ndarray:
+    """The image turned counter-clockwise by ``quarter_turns`` x 90 degrees."""
+    return np.rot90(img, k=quarter_turns, axes=(0, 1))
+
+
+def reflect_pad_crop(img: np.ndarray, pad: int, dx: int, dy: int) -> np.ndarray:
+    """Pad by ``pad`` pixels with mirrored edges, then crop the original size at offset (dx, dy)
+    in the padded image (0 <= dx, dy <= 2 pad)."""
+    h, w = img.shape[:2]
+    padded = np.pad(img, ((pad, pad), (pad, pad), (0, 0)), mode="reflect")
+    return padded[dy:dy + h, dx:dx + w]
+
+
 def crop(img: np.ndarray, x: int, y: int, w: int, h: int) -> np.ndarray:
     """Columns x..x+w-1 and rows y..y+h-1, clipped to the image."""
     H, W = img.shape[:2]

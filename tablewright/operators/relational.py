@@ -136,3 +136,10 @@ def compare_levels(df: DataFrame, columns: Sequence[str], split_col: str = "spli
 def group_summary(df: DataFrame, by: Sequence[str], aggs: dict[str, Column]) -> DataFrame:
     """Pivot-table style summary: named aggregate expressions per group (partial aggregation)."""
     return df.groupBy(*by).agg(*[expr.alias(name) for name, expr in aggs.items()])
+
+
+def one_hot_columns(df: DataFrame, column: str, levels: Sequence[str], prefix: str | None = None) -> DataFrame:
+    """One 0/1 column per given level (none dropped); NULL or unseen values are 0 everywhere."""
+    name = prefix or column
+    return df.withColumns({f"{name}_{lv}": F.coalesce((F.col(column) == F.lit(lv)).cast("int"), F.lit(0))
+                           for lv in levels})

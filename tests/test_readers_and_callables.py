@@ -127,3 +127,22 @@ def test_relational_helpers_and_rules(spark):
                     contains_flag(F.trim("cabin"), " ").alias("multi"), prefix("cabin", 1).alias("deck")).collect()
     got = {r["id"]: (r["r"], r["multi"], r["deck"]) for r in out}
     assert got == {1: ("a", "Y", "C"), 2: ("late", "N", "E"), 3: ("last", None, None)}
+
+
+def test_ngrams_one_hot_log_loss_and_geometry(spark):
+    from tablewright.functions.text import ngrams
+    from tablewright.operators.evaluate import categorical_log_loss
+    from tablewright.operators.images import reflect_pad_crop, rotated
+    from tablewright.operators.relational import one_hot_columns
+
+    df = spark.createDataFrame([(["a", "b", "c"],), (["a"],), ([],)], "t array<string>")
+    assert [r["g"] for r in df.select(ngrams("t", 2).alias("g")).collect()] == [["a b", "b c"], [], []]
+    oh = one_hot_columns(spark.createDataFrame([("x",), ("y",), (None,)], "c string"), "c", ["x", "y"]).collect()
+    assert [(r["c_x"], r["c_y"]) for r in oh] == [(1, 0), (0, 1), (0, 0)]
+    ll = categorical_log_loss(spark.createDataFrame([(0, [0.5, 0.5]), (1, [0.2, 0.8])], "y int, p array<double>"),
+                              "y", "p").first()
+    assert ll["log_loss"] == pytest.approx((-math.log(0.5) - math.log(0.8)) / 2)
+    img = np.arange(6, dtype=np.uint8).reshape(2, 3, 1)
+    assert rotated(img, 1).shape == (3, 2, 1) and (rotated(img, 4) == img).all()
+    assert (reflect_pad_crop(img, 1, 1, 1) == img).all()
+    assert reflect_pad_crop(img, 1, 0, 1)[0, 0, 0] == img[0, 1, 0]
