@@ -12,7 +12,7 @@ from tablewright.functions.hashing import unit_hash
 from tablewright.operators import evaluate
 from tablewright.operators.learn import parallel_map, prep_stages, with_doubles
 from tablewright.operators.similarity import blocked_top_k
-from tablewright.plans.census import HIGH_INCOME, LOW_INCOME, MISSING_TOKEN, NUMERIC_COLS, STRING_COLS, census
+from tablewright.plans.census import LOW_INCOME, MISSING_TOKEN, NUMERIC_COLS, STRING_COLS, census
 from tablewright.session import work_dir
 from tablewright.sources.tables import write_metrics, write_table
 
