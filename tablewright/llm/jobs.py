@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontamination, mixing, simhash, token_counts
+from tablewright.llm import decontamination, mixing, simhash, substring_dedup, suffix_dedup, token_counts
 from tablewright.sources.tables import read_table
 
 
@@ -40,3 +40,15 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def known_passage_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Removes 50-word passages that an earlier document has; digest of what is kept."""
+    found = substring_dedup.remove_known_passages(read_table(spark, root, "documents"), length=50)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
+    """Removes 200-byte strings that occur more than once; digest of what is kept."""
+    found = suffix_dedup.remove_repeated_strings(read_table(spark, root, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
