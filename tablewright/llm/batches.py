@@ -26,12 +26,17 @@ def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str
             if batch.num_rows:
                 out = fn(batch)
                 yield pa.RecordBatch.from_arrays(
-                    [out[f.name] if isinstance(out[f.name], pa.Array) and out[f.name].type == f.type
-                     else pa.array(out[f.name], f.type) for f in types], schema=types)
+                    [out[f.name].cast(f.type) if isinstance(out[f.name], pa.Array) else pa.array(out[f.name], f.type)
+                     for f in types], schema=types)
 
     return df.mapInArrow(run, schema)
 
 
+def without(documents: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Documents whose id is not in ``ids``; rows without an id stay."""
+    return documents.join(ids.select(id_col).distinct(), id_col, "left_anti").select(*documents.columns)
+
+
 def utf8(column: str) -> Column:
     """The UTF-8 bytes of a string column, NULL as empty."""
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import decontamination, mixing, simhash, substring_dedup, suffix_dedup, token_counts
+from tablewright.llm import (decontamination, html_text, mixing, perplexity, quality_classifier, simhash, substring_dedup,
+                             suffix_dedup, token_counts, warc)
 from tablewright.sources.tables import read_table
 
 
@@ -52,3 +53,28 @@ def repeated_string_removal(spark: SparkSession, root: str) -> DataFrame:
     """Removes 200-byte strings that occur more than once; digest of what is kept."""
     found = suffix_dedup.remove_repeated_strings(read_table(spark, root, "documents"), length=200)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Classifier score of every document, learned from the labels that are not held out."""
+    documents = read_table(spark, root, "documents")
+    weights = quality_classifier.fit_from_labels(documents, read_table(spark, root, "labels"))
+    scored = quality_classifier.classify(documents, weights, threshold=0.7)
+    return scored.select("doc_id", quality_classifier.held_out().alias("held_out"), "score", "predicted")
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rule counts and perplexity-band verdict of every document."""
+    return perplexity.judge_quality(read_table(spark, root, "documents"))
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Writes every page to WARC archives and lists the records read back from them."""
+    records = warc.archive_pages(read_table(spark, root, "pages"))
+    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+                          "record_type", F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page, without menus, adverts and other surroundings."""
+    return html_text.extract_text(read_table(spark, root, "pages"))

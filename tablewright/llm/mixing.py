@@ -54,7 +54,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, max_epo
 def mix_sources(documents: DataFrame, quality: Column | None = None, weights: Sequence[float] = WEIGHTS,
                 max_epochs: float = MAX_EPOCHS, seed: int = 42, id_col: str = "doc_id", text_col: str = "text",
                 source_col: str = "source") -> DataFrame:
-    """One row per document: id, source, size, source_size, target and taken.
+    """One row per document: id, source, size, source_size, target, copies and taken.
 
     ``size`` counts the words of the text (NULL: none) and ``taken`` the words that the mix
     takes, repeats counted; a document is taken whole, so a source ends within half a document
@@ -77,4 +77,4 @@ def mix_sources(documents: DataFrame, quality: Column | None = None, weights: Se
     copies = F.when(F.col("source_size") > 0, epochs + F.when(budget > 0, extra).otherwise(0)).otherwise(0)
     joined = running.alias("r").join(targets.alias("t"), F.col("r.source").eqNullSafe(F.col("t.source")))
     return joined.select(F.col("id").alias(id_col), F.col("r.source").alias(source_col), "size", "source_size",
-                         "target", (copies * F.col("size")).cast("long").alias("taken"))
+                         "target", copies.cast("int").alias("copies"), (copies * F.col("size")).cast("long").alias("taken"))

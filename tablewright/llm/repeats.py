@@ -34,8 +34,6 @@ from tablewright.llm.batches import map_batches, stored, utf8
 PIECE = 1 << 20
 #: Low bits of an anchor's sort key that hold its place in the piece, so ties go to the left.
 PLACES = np.uint64((1 << 21) - 1)
-#: Distinct fragments around one anchor above which windows are compared by fingerprint.
-CROWDED = 1000
 LAST = (1 << 63) - 1
 
 
@@ -159,14 +157,17 @@ def _by_fingerprint(crowded: DataFrame, kind: Passages) -> DataFrame:
             .groupBy("anchor", "frag").agg(F.collect_list("number").alias("numbers")))
 
 
-def repeated_spans(documents: DataFrame, kind: Passages, crowded: int = CROWDED) -> DataFrame:
+def repeated_spans(documents: DataFrame, kind: Passages, crowded: int) -> DataFrame:
     """Rows (uid, spans) with the symbol ranges [start, stop) covered by windows that count.
 
     ``documents`` has (uid, doc, text): a row key, the id that orders documents and UTF-8 bytes.
+    Anchors with more than ``crowded`` distinct fragments are compared by window fingerprints.
     """
     found = stored(fragments(documents, kind), "fragments")
-    anchors = found.groupBy("anchor").agg(F.count("*").alias("places"), F.min("doc").alias("least"),
-                                          F.min("frag").alias("low"), F.max("frag").alias("high")).where("places > 1")
+    # The right sides below are read from files, so that Spark can split a common anchor's rows on the left.
+    anchors = stored(found.groupBy("anchor").agg(
+        F.count("*").alias("places"), F.min("doc").alias("least"), F.min("frag").alias("low"),
+        F.max("frag").alias("high")).where("places > 1"), "anchors")
     shared = stored(found.join(anchors, "anchor").drop("places"), "shared-fragments")
     whole = F.col("doc") > F.col("least") if kind.earlier_only else F.lit(True)
     span = F.struct(F.col("start"), (F.col("start") + F.col("windows") + kind.length - 1).alias("stop"))
@@ -179,7 +180,7 @@ def repeated_spans(documents: DataFrame, kind: Passages, crowded: int = CROWDED)
     compared = (one_each.join(full, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor", "first")
                 .mapInPandas(lambda batches: kind.compare(batches, kind.length), schema))
     numbers = compared.unionByName(_by_fingerprint(one_each.join(full, "anchor", "left_semi"), kind))
-    known = one_each.select("anchor", "frag", "first", "copies").join(numbers, ["anchor", "frag"], "left")
+    known = stored(one_each.select("anchor", "frag", "first", "copies").join(numbers, ["anchor", "frag"], "left"), "known")
     every = F.col("doc") > F.col("first") if kind.earlier_only else F.col("copies") > 1
     parts = F.transform("numbers", lambda n: F.struct((F.col("start") + n).alias("start"),
                                                       (F.col("start") + n + kind.length).alias("stop")))
@@ -188,15 +189,18 @@ def repeated_spans(documents: DataFrame, kind: Passages, crowded: int = CROWDED)
     return alike.union(edges).groupBy("uid").agg(F.collect_list("span").alias("spans"))
 
 
-def with_spans(documents: DataFrame, kind: Passages, id_col: str, text_col: str, crowded: int = CROWDED) -> DataFrame:
-    """Rows (id, text: binary, spans) of all documents; ``spans`` is NULL where nothing repeats.
+def with_spans(documents: DataFrame, kind: Passages, id_col: str, text_col: str, crowded: int) -> DataFrame:
+    """Rows (id, text: binary, others, spans) of all documents; ``spans`` is NULL where nothing repeats.
+
+    ``others`` is a struct of the remaining columns.
 
     NULL texts are empty. Rows without an id come after all others.
     """
-    rows = documents.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text"))
-    keyed = rows.select(F.xxhash64("id", "text").alias("uid"), F.coalesce("id", F.lit(LAST)).alias("doc"), "id", "text")
+    others = [F.col(c) for c in documents.columns if c not in (id_col, text_col)] or [F.lit(None).cast("int").alias("none")]
+    rows = documents.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text"), F.struct(*others).alias("others"))
+    keyed = rows.select(F.xxhash64("id", "text").alias("uid"), F.coalesce("id", F.lit(LAST)).alias("doc"), "id", "text", "others")
     spans = repeated_spans(keyed.select("uid", "doc", "text"), kind, crowded)
-    return keyed.join(spans, "uid", "left").select("id", "text", "spans")
+    return keyed.join(spans, "uid", "left").select("id", "text", "others", "spans")
 
 
 def covered(size: int, spans: list[dict] | None) -> np.ndarray:

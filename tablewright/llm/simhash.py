@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tablewright.llm.batches import map_batches, stored, utf8
+from tablewright.llm.batches import map_batches, stored, utf8, without
 from tablewright.llm.components import connected_components
 
 SEED = 42
@@ -184,14 +184,18 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
     component = connected_components(fingerprint_links(classes.select("fp"), max_distance))
     placed = classes.join(component, classes.fp == component.node, "left").select(
         "fp", "least", F.coalesce("component", "fp").alias("component"))
-    names = placed.groupBy("component").agg(F.min("least").alias("component_id"))
+    names = stored(placed.groupBy("component").agg(F.min("least").alias("component_id")), "component-names")
     named = placed.join(names, "component").select("fp", "component_id")
     return prints.join(named, "fp").select(F.col("id").alias(id_col), F.col("fp").alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3,
                          max_distance: int = 3) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component, all columns."""
+    """Keep the document with the smallest id of each near-duplicate component, all columns.
+
+    Of rows that repeat an id one stays. Rows without an id stay unless their text repeats.
+    """
     found = near_duplicates(documents, id_col, text_col, shingle, max_distance)
-    gone = found.where(F.col(id_col) > F.col("component_id")).select(id_col)
-    return documents.join(gone, id_col, "left_anti")
+    left = without(documents, found.where(F.col(id_col) > F.col("component_id")), id_col)
+    same = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
+    return left.withColumn("_same", same).dropDuplicates([id_col, "_same"]).drop("_same")

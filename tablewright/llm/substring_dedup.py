@@ -18,9 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tablewright.llm.batches import map_batches
-from tablewright.llm.repeats import CROWDED, Passages, covered, with_spans
+from tablewright.llm.repeats import Passages, covered, with_spans
 
 LENGTH = 50
+#: Passages in one automaton: at about 90 words each, some 200 MB if no two share a word sequence.
+CROWDED = 5000
 
 
 class SuffixAutomaton:
@@ -117,5 +119,5 @@ def remove_known_passages(documents: DataFrame, length: int = LENGTH, id_col: st
             kept.append(b" ".join([words[i] for i in np.flatnonzero(~gone)] if n_removed[-1] else words))
         return {"id": batch["id"], "n_words": n_words, "n_removed": n_removed, "kept": kept}
 
-    found = with_spans(documents, kind, id_col, text_col, crowded)
+    found = with_spans(documents, kind, id_col, text_col, crowded).drop("others")
     return map_batches(found, run, "id long, n_words long, n_removed long, kept binary").withColumnRenamed("id", id_col)

@@ -16,13 +16,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewright.llm.batches import map_batches
-from tablewright.llm.repeats import CROWDED, Passages, anchor_runs, covered, with_spans
+from tablewright.llm.repeats import Passages, anchor_runs, covered, with_spans
 
 LENGTH = 200
 BLOCK = 32
-#: Fragments sorted together: about 20 MB of aligned text at the default length.
+#: Fragments that one task sorts together: about 20 MB of aligned text at the default length.
 FRAGMENTS = 50_000
 
 
@@ -98,8 +99,13 @@ def anchor_gram(length: int) -> int:
     return 1 << (max(1, length // 6).bit_length() - 1)
 
 
+def repeated_bytes(length: int) -> Passages:
+    """Byte strings of ``length`` that start at two places or more."""
+    return Passages(words=False, length=length, gram=anchor_gram(length), earlier_only=False, compare=shared_windows)
+
+
 def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text",
-                            crowded: int = CROWDED) -> DataFrame:
+                            crowded: int = FRAGMENTS) -> DataFrame:
     """One row per document: id, n_bytes, n_removed, n_spans and kept (its remaining bytes).
 
     A byte goes if it lies in a string of ``length`` UTF-8 bytes that also starts anywhere else,
@@ -107,7 +113,7 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_col:
     left. So every copy goes, the first included. NULL texts are empty; repeated rows are copies
     of each other. Further columns are ignored.
     """
-    kind = Passages(words=False, length=length, gram=anchor_gram(length), earlier_only=False, compare=shared_windows)
+    kind = repeated_bytes(length)
 
     def run(batch: pa.RecordBatch) -> dict:
         out = {"id": batch["id"], "n_bytes": [], "n_removed": [], "n_spans": [], "kept": []}
@@ -120,6 +126,31 @@ def remove_repeated_strings(documents: DataFrame, length: int = LENGTH, id_col:
             out["kept"].append(text[~gone].tobytes())
         return out
 
-    found = with_spans(documents, kind, id_col, text_col, crowded)
+    found = with_spans(documents, kind, id_col, text_col, crowded).drop("others")
     return map_batches(found, run, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed(
         "id", id_col)
+
+
+def clean_documents(documents: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text",
+                    crowded: int = FRAGMENTS) -> DataFrame:
+    """All documents and columns, their texts without the strings that ``remove_repeated_strings`` finds.
+
+    A character goes if any of its bytes goes, so texts stay valid UTF-8. NULL texts come back empty.
+    """
+    found = with_spans(documents, repeated_bytes(length), id_col, text_col, crowded)
+
+    def run(batch: pa.RecordBatch) -> dict:
+        texts = []
+        for text, spans in zip(batch["text"], batch["spans"]):
+            text = text.as_py()
+            if spans.is_valid:
+                symbols = np.frombuffer(text, np.uint8)
+                character = np.cumsum(symbols & 0xC0 != 0x80) - 1
+                gone = np.bincount(character, covered(len(text), spans.as_py())) > 0
+                text = symbols[~gone[character]].tobytes()
+            texts.append(text.decode("utf-8", "replace"))
+        return {"id": batch["id"], "text": texts, "others": batch["others"]}
+
+    cleaned = map_batches(found, run, f"id long, text string, others {found.schema['others'].dataType.simpleString()}")
+    place = {id_col: F.col("id"), text_col: F.col("text")}
+    return cleaned.select(*[place.get(c, F.col(f"others.`{c}`")).alias(c) for c in documents.columns])
