@@ -82,6 +82,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label", i
     """Fit the model on about ``sample`` rows with label 0 or 1, chosen and ordered by a hash of the id.
 
     One task reads the sample; the result has a fixed size. Rows with other labels are left out.
+    Without any labelled row, nothing is known to be bad and every document scores 1.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.where(F.col(label_col).isin(0, 1))
@@ -96,7 +97,10 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label", i
                     for slots, values in [features(text.as_py())]]
         yield pa.RecordBatch.from_arrays([pa.array([train(examples).tobytes()], pa.binary())], ["weights"])
 
-    return np.frombuffer(chosen.mapInArrow(run, "weights binary").first()[0], np.float32)
+    fitted = chosen.mapInArrow(run, "weights binary").first()
+    if fitted is None:
+        return np.r_[np.float32(30), np.zeros(SLOTS - 1, np.float32)]
+    return np.frombuffer(fitted[0], np.float32)
 
 
 def classify(documents: DataFrame, weights: np.ndarray, threshold: float = 0.7, id_col: str = "doc_id",
