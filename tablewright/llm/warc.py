@@ -88,7 +88,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
                         if out:
                             out.write(b"\r\n\r\n")
                             out.close()
-                        out = gzip.GzipFile(fileobj=raw, mode="wb", mtime=0)  # a member of its own for each record
+                        out = gzip.GzipFile(fileobj=raw, mode="wb", compresslevel=6, mtime=0)  # a member of its own for each record
                         out.write(record_head(row, date))
                         records += 1
                     out.write(row["data"] or b"")
