@@ -53,6 +53,12 @@ def prep_stages(categorical: Sequence[str], numeric: Sequence[str], one_hot: boo
     return stages
 
 
+def with_room_for_levels(estimator, df: DataFrame, categorical: Sequence[str]):
+    """The tree estimator with bins for every level of the widest category (it refuses fewer)."""
+    levels = df.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first()
+    return estimator.copy({estimator.maxBins: max(estimator.getOrDefault("maxBins"), max(levels) + 2)})
+
+
 def with_doubles(df: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("double") for c in numeric})
 

@@ -21,13 +21,12 @@ from tablewright.session import cut_lineage
 DEFAULT_BUCKETS = 64
 # Rows a single bucket (one window task) should hold at most, on average.
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 100_000
 
 
 def bucket_count(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     """Buckets needed so that each holds about ``rows_per_bucket`` rows (one count action)."""
     n = df.count()
-    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, -(-n // rows_per_bucket))))
+    return max(DEFAULT_BUCKETS, -(-n // rows_per_bucket))
 
 
 def _names(cols: Sequence[Column | str]) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import unit_hash
 from tablewright.operators import evaluate
-from tablewright.operators.learn import parallel_map, prep_stages, with_doubles
+from tablewright.operators.learn import parallel_map, prep_stages, with_doubles, with_room_for_levels
 from tablewright.operators.similarity import blocked_top_k
 from tablewright.plans.census import LOW_INCOME, MISSING_TOKEN, NUMERIC_COLS, STRING_COLS, census
 from tablewright.session import work_dir
@@ -39,6 +39,7 @@ def balanced(df: DataFrame) -> DataFrame:
 
 def fit_classifier(train: DataFrame):
     est = GBTClassifier(labelCol="label", weightCol="w", maxIter=40, maxDepth=5, seed=42)
+    est = with_room_for_levels(est, train, STRING_COLS)
     return Pipeline(stages=[*prep_stages(STRING_COLS, NUMERIC_COLS, one_hot=False), est]).fit(balanced(train))
 
 

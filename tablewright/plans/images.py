@@ -249,9 +249,8 @@ SELECT image_id, copy::INT AS copy, label, unhex(string_agg(hb, '' ORDER BY q))
 
 
 def conv_features(spark: SparkSession, root: str) -> DataFrame:
-    """Convolution (Sobel, Laplacian, blur), ReLU and 2 x 2 max-pool features of digit images."""
-    df = valid(spark, root).where(F.col("collection") == "digits")
-    return df.select("image_id", "split", "label", img.conv_udf(CONV_KERNELS).alias("features"))
+    """Convolution (Sobel, Laplacian, blur), ReLU and 2 x 2 max-pool features of all images, colours as gray."""
+    return valid(spark, root).select("image_id", "split", "label", img.conv_udf(CONV_KERNELS).alias("features"))
 
 
 def minibatch_assignment(spark: SparkSession, root: str) -> DataFrame:

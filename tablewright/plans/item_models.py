@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import unit_hash
-from tablewright.operators.learn import parallel_map, prep_stages, with_doubles
+from tablewright.operators.learn import parallel_map, prep_stages, with_doubles, with_room_for_levels
 from tablewright.operators.linalg import moment_sums_by
 from tablewright.plans.items import clean_items, items, row_key
 from tablewright.session import work_dir
@@ -37,7 +37,8 @@ def gbt() -> GBTRegressor:
 
 
 def fit_model(fit: DataFrame):
-    return Pipeline(stages=[*prep_stages(CATEGORICAL, NUMERIC, one_hot=False), gbt()]).fit(fit)
+    return Pipeline(stages=[*prep_stages(CATEGORICAL, NUMERIC, one_hot=False),
+                            with_room_for_levels(gbt(), fit, CATEGORICAL)]).fit(fit)
 
 
 def rmse(df: DataFrame, pred: str = "prediction") -> float:
@@ -80,11 +81,12 @@ def sales_validation_curve(spark: SparkSession, root: str) -> DataFrame:
         tr, te = cleaned_for_model(tr_raw, tr_raw), cleaned_for_model(te_raw, tr_raw)
         prep = Pipeline(stages=prep_stages(CATEGORICAL, NUMERIC, one_hot=False)).fit(tr)
         folds[f] = (prep.transform(tr).select("features", "y").cache(), prep.transform(te).select("features", "y").cache())
+    tree = with_room_for_levels(DecisionTreeRegressor(labelCol="y", seed=42), cleaned_for_model(raw, raw), CATEGORICAL)
 
     def run(item):
         depth, f = item
         tr, te = folds[f]
-        model = DecisionTreeRegressor(labelCol="y", maxDepth=depth, seed=42).fit(tr)
+        model = tree.copy({tree.maxDepth: depth}).fit(tr)
         return depth, f, rmse(model.transform(tr)), rmse(model.transform(te))
 
     scores = parallel_map(run, [(d, f) for d in DEPTHS for f in range(5)], workers=8)
@@ -98,8 +100,6 @@ def sales_validation_curve(spark: SparkSession, root: str) -> DataFrame:
 
 RFE_NUMERIC = ["item_mrp", "item_visibility", "item_weight", "outlet_years"]
 RFE_CATEGORIES = ["outlet_type", "item_fat_content"]
-# A category with more levels than this is left out of the least-squares design.
-RFE_MAX_LEVELS = 50
 
 
 def _solve(xtx: np.ndarray, xty: np.ndarray, cols: list[int]) -> np.ndarray:
@@ -125,10 +125,7 @@ def recursive_feature_elimination(spark: SparkSession, root: str) -> DataFrame:
     names = list(RFE_NUMERIC)
     cols = [F.coalesce(F.col(c), F.lit(means[c])) for c in RFE_NUMERIC]
     for col in RFE_CATEGORIES:
-        levels = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct()
-                        .limit(RFE_MAX_LEVELS + 1).collect())
-        if len(levels) > RFE_MAX_LEVELS:
-            continue
+        levels = sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
         for lv in levels[1:]:
             names.append(f"{col}={lv}")
             cols.append((F.col(col) == lv).cast("double"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
-                                       MultilayerPerceptronClassifier, RandomForestClassifier)
+                                       RandomForestClassifier)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,18 +154,11 @@ def loan_model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
         if name == "margin_classifier":
             margin = fit_margin(fit)
             return name, accuracy(margin(fit)), accuracy(margin(hold))
-        if name == "dense_network":
-            prep = Pipeline(stages=prep_stages(CATEGORICAL, NUMERIC, scale=True)).fit(fit)
-            width = len(prep.transform(fit.limit(1)).first()["features"])
-            mlp = MultilayerPerceptronClassifier(labelCol="y", layers=[width, 16, 2], maxIter=200, seed=42)
-            model = mlp.fit(prep.transform(fit))
-            return name, accuracy(model.transform(prep.transform(fit))), accuracy(model.transform(prep.transform(hold)))
         est, one_hot = spec
         model = fit_pipeline(est, fit, one_hot=one_hot)
         return name, accuracy(model.transform(fit)), accuracy(model.transform(hold))
 
-    learners = [*classifiers().items(), ("k_nearest_neighbours", None), ("margin_classifier", None),
-                ("dense_network", None)]
+    learners = [*classifiers().items(), ("k_nearest_neighbours", None), ("margin_classifier", None)]
     results += parallel_map(run, learners, workers=6)
     ordered = sorted(results, key=lambda r: (-r[2], r[0]))
     rows = [(n, float(tr), float(te), i + 1) for i, (n, tr, te) in enumerate(ordered)]
@@ -253,7 +246,7 @@ def model_save_and_reload(spark: SparkSession, root: str) -> DataFrame:
                                                 "epoch": summary.totalIterations})
     write_table(hold, f"{out_dir}/holdout")
     fresh = spark.newSession()
-    reloaded = PipelineModel.load(f"{out_dir}/model")
+    reloaded = PipelineModel.read().session(fresh).load(f"{out_dir}/model")
     b = reloaded.transform(fresh.read.parquet(f"{out_dir}/holdout")).select(
         "loan_id", positive_probability().alias("probability_reloaded"))
     b = write_table(b, f"{out_dir}/reloaded_scores")

@@ -93,8 +93,8 @@ WHERE NOT coalesce(applicant_income < 0, false) AND NOT coalesce(coapplicant_inc
 # ---------------------------------------------------------------- imputation and features
 
 def normalised_categories(df: DataFrame) -> DataFrame:
-    """Trimmed strings, with gender written 'Male' / 'Female' whatever its case."""
-    out = df.withColumns({c: F.trim(c) for c in ["married", "dependents", "self_employed", "education",
+    """Trimmed strings in one spelling, each word capitalised, whatever their case."""
+    out = df.withColumns({c: F.initcap(F.trim(c)) for c in ["married", "dependents", "self_employed", "education",
                                                   "property_area"]})
     return out.withColumn("gender", capitalize_first("gender"))
 
