@@ -1,8 +1,8 @@
 """Distributed second-moment sums for least squares and principal components.
 
-Each partition adds up X'X, X'Y, column sums and its row count with NumPy;
-the driver receives one d x d (and d x e) block per partition, so what it
-holds depends on the number of columns and partitions, never on the rows.
+Each partition adds up X'X, X'Y, column sums and its row count with NumPy, and the
+executors add up the partitions' blocks. The driver receives one d x d (and d x e)
+block, so what it holds depends on the number of columns alone.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.partials import added_up
+
 
 def moment_sums(df: DataFrame, x: str, y: str | None = None) -> dict[str, np.ndarray | int]:
     """n, sum x, X'X and (when ``y`` is given) sum y and X'Y over all rows of array columns."""
@@ -38,17 +40,14 @@ def moment_sums(df: DataFrame, x: str, y: str | None = None) -> dict[str, np.nda
             yield pd.DataFrame({"n": [n], **{k: [v.ravel().tolist()] for k, v in acc.items()}})
 
     fields = "n long, sx array<double>, xtx array<double>" + (", sy array<double>, xty array<double>" if y else "")
-    rows = data.mapInPandas(partial, fields).collect()
-    if not rows:
+    total = added_up(data.mapInPandas(partial, fields)).first()
+    if total is None:
         return {"n": 0}
-    d = len(rows[0]["sx"])
-    out: dict[str, np.ndarray | int] = {"n": int(sum(r["n"] for r in rows))}
-    out["sx"] = np.sum([np.array(r["sx"]) for r in rows], axis=0)
-    out["xtx"] = np.sum([np.array(r["xtx"]).reshape(d, d) for r in rows], axis=0)
+    d = len(total["sx"])
+    out: dict[str, np.ndarray | int] = {"n": total["n"], "sx": np.array(total["sx"]),
+                                        "xtx": np.array(total["xtx"]).reshape(d, d)}
     if y:
-        e = len(rows[0]["sy"])
-        out["sy"] = np.sum([np.array(r["sy"]) for r in rows], axis=0)
-        out["xty"] = np.sum([np.array(r["xty"]).reshape(d, e) for r in rows], axis=0)
+        out |= {"sy": np.array(total["sy"]), "xty": np.array(total["xty"]).reshape(d, len(total["sy"]))}
     return out
 
 
@@ -91,8 +90,8 @@ def project(vector: Column | str, matrix: np.ndarray, offset: np.ndarray | None
 def moment_sums_by(df: DataFrame, x: str, y: str, key: str) -> dict:
     """Per value of ``key`` (e.g. a fold): n, X'X, X'Y and Y'Y as NumPy arrays.
 
-    Each partition returns one block per key it holds; the driver adds the
-    blocks, so it holds (keys x partitions) small matrices, never rows.
+    Each partition returns one block per key it holds; the executors add them up,
+    so the driver holds one small block per key, never rows.
     """
     data = df.select(F.col(key).alias("k"), F.col(x).cast("array<double>").alias("x"),
                      F.col(y).cast("array<double>").alias("y"))
@@ -113,14 +112,9 @@ def moment_sums_by(df: DataFrame, x: str, y: str, key: str) -> dict:
 
     schema = f"k {df.schema[key].dataType.simpleString()}, n long, xtx array<double>, xty array<double>, yty array<double>"
     out: dict = {}
-    for r in data.mapInPandas(partial, schema).collect():
+    for r in added_up(data.mapInPandas(partial, schema), ["k"]).collect():
         d = int(round(len(r["xtx"]) ** 0.5))
         e = len(r["xty"]) // d
-        block = {"n": r["n"], "xtx": np.array(r["xtx"]).reshape(d, d), "xty": np.array(r["xty"]).reshape(d, e),
-                 "yty": np.array(r["yty"]).reshape(e, e)}
-        if r["k"] in out:
-            for name in block:
-                out[r["k"]][name] = out[r["k"]][name] + block[name]
-        else:
-            out[r["k"]] = block
+        out[r["k"]] = {"n": r["n"], "xtx": np.array(r["xtx"]).reshape(d, d), "xty": np.array(r["xty"]).reshape(d, e),
+                       "yty": np.array(r["yty"]).reshape(e, e)}
     return out

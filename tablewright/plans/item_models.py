@@ -1,5 +1,5 @@
-"""Item-sales models: the end-to-end forecast with a prediction file, a depth validation
-curve for regression trees, and recursive feature elimination for least squares."""
+"""Item-sales models: the end-to-end forecast with a prediction file, a leaderboard of regressors,
+a depth validation curve for regression trees, and recursive feature elimination for least squares."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 from pyspark.ml import Pipeline
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +71,37 @@ def item_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return pred
 
 
+def item_sales_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Train and holdout RMSE of linear, penalised and tree regressors and the mean, best holdout first."""
+    raw = items(spark, root).where((F.col("split") == "train") & F.col("item_outlet_sales").isNotNull())
+    raw = raw.withColumn("u", unit_hash(row_key()))
+    fit_raw = raw.where(F.col("u") >= HOLDOUT)
+    fit, hold = cleaned_for_model(fit_raw, fit_raw).cache(), cleaned_for_model(raw.where(F.col("u") < HOLDOUT), fit_raw).cache()
+    mean = F.lit(fit.agg(F.avg("y")).first()[0])
+    linear = LinearRegression(labelCol="y", maxIter=100)
+    tree = DecisionTreeRegressor(labelCol="y", maxDepth=5, minInstancesPerNode=20, seed=42)
+    forest = RandomForestRegressor(labelCol="y", numTrees=60, maxDepth=6, minInstancesPerNode=10, seed=42)
+    learners = {
+        "linear": linear.copy({linear.regParam: 1e-6}),
+        "ridge": linear.copy({linear.regParam: 0.05}),
+        "lasso": linear.copy({linear.regParam: 5.0, linear.elasticNetParam: 1.0}),
+        **{name: with_room_for_levels(est, fit, CATEGORICAL)
+           for name, est in (("tree", tree), ("forest", forest), ("boosted_trees", gbt()))},
+    }
+
+    def run(item):
+        name, estimator = item
+        stages = prep_stages(CATEGORICAL, NUMERIC, one_hot=isinstance(estimator, LinearRegression))
+        model = Pipeline(stages=[*stages, estimator]).fit(fit)
+        return name, rmse(model.transform(fit)), rmse(model.transform(hold))
+
+    results = [("mean_baseline", rmse(fit.withColumn("_m", mean), "_m"), rmse(hold.withColumn("_m", mean), "_m")),
+               *parallel_map(run, learners.items(), workers=6)]
+    ranked = sorted(results, key=lambda r: (r[2], r[0]))
+    return spark.createDataFrame([(*r, i + 1) for i, r in enumerate(ranked)],
+                                 "model string, train_rmse double, test_rmse double, rank int")
+
+
 def sales_validation_curve(spark: SparkSession, root: str) -> DataFrame:
     """Train and cross-validated RMSE of regression trees for depths 1..10 (five hashed folds)."""
     raw = items(spark, root).where((F.col("split") == "train") & F.col("item_outlet_sales").isNotNull())

@@ -8,6 +8,8 @@ rows the model is fitted on.
 
 from __future__ import annotations
 
+from statistics import fmean, stdev
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        RandomForestClassifier)
@@ -191,17 +193,15 @@ def loan_tree_grid_search(spark: SparkSession, root: str) -> DataFrame:
 
     cells = [(d, m, f) for d in GRID_DEPTHS for m in GRID_MIN_LEAF for f in range(5)]
     scores = parallel_map(run, cells, workers=8)
-    pdf = spark.createDataFrame(scores, "max_depth int, min_leaf int, fold int, acc double")
-    summary = pdf.groupBy("max_depth", "min_leaf").agg(F.avg("acc").alias("mean_accuracy"),
-                                                       F.stddev_samp("acc").alias("sd_accuracy")).collect()
-    best = sorted(summary, key=lambda r: (-r["mean_accuracy"], r["max_depth"], -r["min_leaf"]))[0]
+    by_setting: dict[tuple[int, int], list[float]] = {}
+    for depth, leaf, _, score in scores:  # in fold order, so equal scores give equal means
+        by_setting.setdefault((depth, leaf), []).append(score)
+    summary = [(depth, leaf, fmean(s), stdev(s)) for (depth, leaf), s in by_setting.items()]
+    best = min(summary, key=lambda r: (-r[2], r[0], -r[1]))
     full = fill_category_modes(df)[0]
-    model = fit_pipeline(DecisionTreeClassifier(labelCol="y", maxDepth=best["max_depth"],
-                                                minInstancesPerNode=best["min_leaf"], seed=42), full, one_hot=False)
+    model = fit_pipeline(DecisionTreeClassifier(labelCol="y", maxDepth=best[0], minInstancesPerNode=best[1], seed=42), full, one_hot=False)
     model.write().overwrite().save(f"{work_dir(spark, 'loan_tree_grid_search')}/best_model")
-    rows = [(r["max_depth"], r["min_leaf"], r["mean_accuracy"], r["sd_accuracy"],
-             r["max_depth"] == best["max_depth"] and r["min_leaf"] == best["min_leaf"]) for r in summary]
-    return spark.createDataFrame(rows, "max_depth int, min_leaf int, mean_accuracy double, sd_accuracy double, "
+    return spark.createDataFrame([(*r, r == best) for r in summary], "max_depth int, min_leaf int, mean_accuracy double, sd_accuracy double, "
                                        "best boolean")
 
 
