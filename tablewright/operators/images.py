@@ -72,6 +72,21 @@ def reflect_pad_crop(img: np.ndarray, pad: int, dx: int, dy: int) -> np.ndarray:
     return padded[dy:dy + h, dx:dx + w]
 
 
+def rotated_by(img: np.ndarray, degrees: float) -> np.ndarray:
+    """The image turned about its centre: each pixel takes the bilinear value at its turned offset,
+    which is first clamped to the image. Values are not rounded."""
+    h, w = img.shape[:2]
+    cy, cx, a = (h - 1) / 2, (w - 1) / 2, np.deg2rad(degrees)
+    dy, dx = np.mgrid[:h, :w] - np.array([cy, cx])[:, None, None]
+    y = np.clip(cy + dy * np.cos(a) - dx * np.sin(a), 0, h - 1)
+    x = np.clip(cx + dy * np.sin(a) + dx * np.cos(a), 0, w - 1)
+    top, left = np.floor(y).astype(int), np.floor(x).astype(int)
+    below, right = np.minimum(top + 1, h - 1), np.minimum(left + 1, w - 1)
+    fy, fx, img = (y - top)[..., None], (x - left)[..., None], img.astype(np.float64)
+    upper = img[top, left] * (1 - fx) + img[top, right] * fx
+    return upper * (1 - fy) + (img[below, left] * (1 - fx) + img[below, right] * fx) * fy
+
+
 def crop(img: np.ndarray, x: int, y: int, w: int, h: int) -> np.ndarray:
     """Columns x..x+w-1 and rows y..y+h-1, clipped to the image."""
     H, W = img.shape[:2]
@@ -164,6 +179,17 @@ def augment_udf() -> Column:
     return F.pandas_udf(run, "binary")("pixels", "height", "width", "channels", "copy", "s", "t")
 
 
+def rotate_or_crop_udf(pad: int) -> Column:
+    """Values of the image turned by ``angle`` degrees or, where that is NULL, of its window at (shift_x, shift_y)
+    after mirroring ``pad`` pixels on each side."""
+    def run(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series, angle: pd.Series, x: pd.Series,
+            y: pd.Series) -> pd.Series:
+        pdf = pd.DataFrame({"pixels": pixels, "height": h, "width": w, "channels": c})
+        return pd.Series([(reflect_pad_crop(img, pad, int(dx), int(dy)) if np.isnan(a) else rotated_by(img, a))
+                          .astype(np.float64).ravel() for img, a, dx, dy in zip(_images(pdf), angle, x, y)], dtype=object)
+    return F.pandas_udf(run, "array<double>")("pixels", "height", "width", "channels", "angle", "shift_x", "shift_y")
+
+
 def crop_udf() -> Column:
     """struct(pixels, crop_width, crop_height) of a clipped box."""
     def run(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series, x: pd.Series, y: pd.Series,

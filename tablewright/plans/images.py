@@ -220,6 +220,25 @@ def face_identification(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- augmentation and features
 
+CROP_PAD, MAX_TURN = 4, 20
+
+
+def image_rotation_and_crop(spark: SparkSession, root: str) -> DataFrame:
+    """Training sign images turned by up to 20 degrees, and small colour images shifted by up to four
+    pixels over mirrored edges. Angle and shift depend on the image's id alone."""
+    df = valid(spark, root).where((F.col("split") == "train") & F.col("collection").isin("signs", "cifar")
+                                  & (F.least("height", "width") > CROP_PAD)).dropDuplicates(["image_id"])
+
+    def draw(name: str) -> F.Column:
+        return unit_hash(F.concat(F.col("image_id").cast("string"), F.lit(f":{name}")))
+
+    signs = F.col("collection") == "signs"
+    df = df.withColumns({
+        "transform": F.when(signs, "rotate").otherwise("crop"), "angle": F.when(signs, 2 * MAX_TURN * draw("a") - MAX_TURN),
+        "shift_x": F.floor((2 * CROP_PAD + 1) * draw("x")), "shift_y": F.floor((2 * CROP_PAD + 1) * draw("y"))})
+    return df.select("image_id", "transform", "label", img.rotate_or_crop_udf(CROP_PAD).alias("pixels"))
+
+
 def image_augmentation(spark: SparkSession, root: str) -> DataFrame:
     """Training sign images plus a left-right mirror and a hashed shift of each."""
     df = valid(spark, root).where((F.col("collection") == "signs") & (F.col("split") == "train"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.hashing import unit_hash
 from tablewright.operators.learn import parallel_map, prep_stages, with_doubles, with_room_for_levels
 from tablewright.operators.linalg import moment_sums_by
+from tablewright.operators.models import fit_margin_regressor
 from tablewright.plans.items import clean_items, items, row_key
 from tablewright.session import work_dir
 from tablewright.sources.tables import write_csv, write_metrics, write_table
@@ -71,32 +72,48 @@ def item_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     return pred
 
 
-def item_sales_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Train and holdout RMSE of linear, penalised and tree regressors and the mean, best holdout first."""
-    raw = items(spark, root).where((F.col("split") == "train") & F.col("item_outlet_sales").isNotNull())
-    raw = raw.withColumn("u", unit_hash(row_key()))
-    fit_raw = raw.where(F.col("u") >= HOLDOUT)
-    fit, hold = cleaned_for_model(fit_raw, fit_raw).cache(), cleaned_for_model(raw.where(F.col("u") < HOLDOUT), fit_raw).cache()
-    mean = F.lit(fit.agg(F.avg("y")).first()[0])
+def regressors(fit: DataFrame) -> dict:
+    """The leaderboard's MLlib learners by name; trees get room for every level of ``fit``."""
     linear = LinearRegression(labelCol="y", maxIter=100)
-    tree = DecisionTreeRegressor(labelCol="y", maxDepth=5, minInstancesPerNode=20, seed=42)
-    forest = RandomForestRegressor(labelCol="y", numTrees=60, maxDepth=6, minInstancesPerNode=10, seed=42)
-    learners = {
-        "linear": linear.copy({linear.regParam: 1e-6}),
-        "ridge": linear.copy({linear.regParam: 0.05}),
-        "lasso": linear.copy({linear.regParam: 5.0, linear.elasticNetParam: 1.0}),
-        **{name: with_room_for_levels(est, fit, CATEGORICAL)
-           for name, est in (("tree", tree), ("forest", forest), ("boosted_trees", gbt()))},
-    }
+    trees = {"tree": DecisionTreeRegressor(labelCol="y", maxDepth=5, minInstancesPerNode=20, seed=42),
+             "forest": RandomForestRegressor(labelCol="y", numTrees=40, maxDepth=6, minInstancesPerNode=10, seed=42),
+             "boosted": gbt()}
+    return {"linear": linear.copy({linear.regParam: 1e-6}), "ridge": linear.copy({linear.regParam: 0.05}),
+            "lasso": linear.copy({linear.regParam: 5.0, linear.elasticNetParam: 1.0}),
+            **{name: with_room_for_levels(tree, fit, CATEGORICAL) for name, tree in trees.items()}}
 
-    def run(item):
-        name, estimator = item
-        stages = prep_stages(CATEGORICAL, NUMERIC, one_hot=isinstance(estimator, LinearRegression))
-        model = Pipeline(stages=[*stages, estimator]).fit(fit)
-        return name, rmse(model.transform(fit)), rmse(model.transform(hold))
 
-    results = [("mean_baseline", rmse(fit.withColumn("_m", mean), "_m"), rmse(hold.withColumn("_m", mean), "_m")),
-               *parallel_map(run, learners.items(), workers=6)]
+def item_sales_model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Train and holdout RMSE of the mean and of linear, penalised, margin and tree regressors over
+    five repeated holdouts, best first. All preparation is fitted on each repeat's fit rows."""
+    raw = items(spark, root).where((F.col("split") == "train") & F.col("item_outlet_sales").isNotNull())
+
+    def run(repeat: int) -> list[tuple[str, float, float]]:
+        drawn = raw.withColumn("u", unit_hash(F.concat(row_key(), F.lit(f"|{repeat}"))))
+        fit_raw = drawn.where(F.col("u") >= HOLDOUT)
+        fit = cleaned_for_model(fit_raw, fit_raw).cache()
+        hold = cleaned_for_model(drawn.where(F.col("u") < HOLDOUT), fit_raw).cache()
+        prepared = {}
+        for one_hot in (True, False):
+            prep = Pipeline(stages=prep_stages(CATEGORICAL, NUMERIC, one_hot=one_hot, scale=one_hot)).fit(fit)
+            prepared[one_hot] = [prep.transform(d).select("features", "y").cache() for d in (fit, hold)]
+        mean = F.lit(fit.agg(F.avg("y")).first()[0])
+        scorers = {"mean": (False, lambda d: d.withColumn("prediction", mean))}
+        for name, estimator in regressors(fit).items():
+            one_hot = isinstance(estimator, LinearRegression)
+            scorers[name] = (one_hot, estimator.fit(prepared[one_hot][0]).transform)
+        scorers["margin"] = (True, fit_margin_regressor(prepared[True][0]))
+        found = [(name, *(rmse(score(d)) for d in prepared[one_hot])) for name, (one_hot, score) in scorers.items()]
+        for d in (fit, hold, *prepared[True], *prepared[False]):
+            d.unpersist()
+        return found
+
+    errors: dict[str, list[tuple[float, float]]] = {}
+    for found in parallel_map(run, range(1, 6), workers=5):
+        for name, *pair in found:
+            errors.setdefault(name, []).append(pair)
+    results = [(name, *(math.sqrt(sum(e * e for e in side) / len(side)) for side in zip(*pairs)))
+               for name, pairs in errors.items()]
     ranked = sorted(results, key=lambda r: (r[2], r[0]))
     return spark.createDataFrame([(*r, i + 1) for i, r in enumerate(ranked)],
                                  "model string, train_rmse double, test_rmse double, rank int")

@@ -333,3 +333,42 @@ SELECT count(*) AS n, any_value(slope) AS slope, any_value(intercept) AS interce
   1 - sum(pow(y - intercept - slope * x, 2)) / (var_pop(y) * count(*)) AS r2,
   sqrt(avg(pow(y - intercept - slope * x, 2))) AS rmse FROM d, c
 """
+
+
+# ---------------------------------------------------------------- outlets by year
+
+def item_outlet_profile_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and known item visibility per establishment year of the outlets; visibility 0 is unknown."""
+    year = "outlet_establishment_year"
+    df = items(spark, root).withColumns({
+        "sales": F.col("item_outlet_sales").cast("double"),
+        "visibility": F.when(F.col("item_visibility") != 0, F.col("item_visibility").cast("double"))})
+
+    def spread(c: str) -> list[F.Column]:
+        return [F.avg(c).alias(f"{c}_mean"), F.stddev_samp(c).alias(f"{c}_sd"), F.min(c).alias(f"{c}_min"),
+                F.max(c).alias(f"{c}_max")]
+
+    out = df.groupBy(year).agg(
+        F.count_distinct("outlet_identifier").alias("n_outlets"), F.count("*").alias("n_rows"),
+        F.count("sales").alias("sales_n"), F.count_if(F.col("item_visibility") == 0).alias("visibility_unknown"),
+        *spread("sales"), *spread("visibility"))
+    for value, probs in (("sales", {"sales_q1": 0.25, "sales_median": 0.5, "sales_q3": 0.75}),
+                         ("visibility", {"visibility_median": 0.5})):
+        out = join_null_safe(out, profile.exact_quantiles(df, value, probs, [year]), [year], how="left")
+    return out.select(
+        F.col(year).cast("int"), (F.lit(OUTLET_AGE_YEAR) - F.col(year)).cast("int").alias("outlet_years"), "n_outlets", "n_rows",
+        "sales_n", *[f"sales_{s}" for s in ("mean", "sd", "min", "q1", "median", "q3", "max")],
+        "visibility_unknown", *[f"visibility_{s}" for s in ("mean", "sd", "min", "median", "max")])
+
+
+ITEM_OUTLET_PROFILE_BY_YEAR_SQL = """
+WITH t AS (SELECT *, item_outlet_sales::DOUBLE AS s, CASE WHEN item_visibility != 0 THEN item_visibility::DOUBLE END AS v
+           FROM item_outlet_sales)
+SELECT outlet_establishment_year::INT AS outlet_establishment_year, (2013 - outlet_establishment_year)::INT AS outlet_years,
+  count(DISTINCT outlet_identifier) AS n_outlets, count(*) AS n_rows, count(s) AS sales_n, avg(s) AS sales_mean,
+  stddev_samp(s) AS sales_sd, min(s) AS sales_min, quantile_cont(s, 0.25) AS sales_q1, median(s) AS sales_median,
+  quantile_cont(s, 0.75) AS sales_q3, max(s) AS sales_max, count(*) FILTER (WHERE item_visibility = 0) AS visibility_unknown,
+  avg(v) AS visibility_mean, stddev_samp(v) AS visibility_sd, min(v) AS visibility_min, median(v) AS visibility_median,
+  max(v) AS visibility_max
+FROM t GROUP BY ALL
+"""
