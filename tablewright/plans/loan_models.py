@@ -22,34 +22,33 @@ from tablewright.operators.learn import (parallel_map, positive_probability, pre
                                          random_fourier_features, tree_rules, with_doubles)
 from tablewright.operators.ordering import ordered_positions
 from tablewright.operators.similarity import blocked_top_k
-from tablewright.plans.loans import KNN_FEATURES, loan_feature_columns, loans, normalised_categories
+from tablewright.plans.loans import KNN_FEATURES, fit_imputer, flagged_loans, loan_feature_columns
 from tablewright.session import work_dir
 from tablewright.sources.tables import write_csv, write_metrics, write_table
 
 CATEGORICAL = ["gender", "married", "dependents", "education", "self_employed", "property_area", "credit_history_text"]
 NUMERIC = ["applicant_income", "coapplicant_income", "loan_amount", "loan_amount_term", "total_income",
-           "log_total_income", "log_loan_amount", "instalment"]
+           "log_total_income", "log_loan_amount", "instalment", "income_per_instalment", "loan_amount_missing",
+           "credit_history_missing"]
 HOLDOUT = 0.25
 
 
 def model_frame(spark: SparkSession, root: str) -> DataFrame:
-    """All applications with normalised categories, derived numerics, a 0/1 label and the holdout draw."""
-    df = loan_feature_columns(normalised_categories(loans(spark, root)))
-    df = df.withColumns({"credit_history_text": F.col("credit_history").cast("string"),
-                         "y": (F.col("loan_status") == "Y").cast("double"),
-                         "u": unit_hash("loan_id")})
-    return with_doubles(df, NUMERIC)
+    """All applications with normalised categories, missing flags, derived numerics, a 0/1 label and the holdout draw."""
+    return loan_feature_columns(flagged_loans(spark, root)).withColumns({
+        "y": (F.col("loan_status") == "Y").cast("double"), "u": unit_hash("loan_id")})
 
 
-def fill_category_modes(fit: DataFrame, *others: DataFrame) -> list[DataFrame]:
-    """String NULLs take the fit rows' most frequent level (ties: lowest)."""
-    modes = fit_modes(fit, CATEGORICAL)
-    return [apply_fill(d, modes) for d in (fit, *others)]
+def imputed(fit: DataFrame, *others: DataFrame) -> list[DataFrame]:
+    """All frames with gaps filled and incomes capped by the fit rows' statistics, ready for ``prep_stages``."""
+    fill, modes = fit_imputer(fit), fit_modes(fit, ["education", "property_area"])
+    return [with_doubles(apply_fill(fill(d), modes).withColumn("credit_history_text", F.col("credit_history").cast("string")),
+                         NUMERIC) for d in (fit, *others)]
 
 
 def split_frames(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     df = model_frame(spark, root).where((F.col("split") == "train") & F.col("loan_status").isNotNull())
-    fit, hold = fill_category_modes(df.where(F.col("u") >= HOLDOUT), df.where(F.col("u") < HOLDOUT))
+    fit, hold = imputed(df.where(F.col("u") >= HOLDOUT), df.where(F.col("u") < HOLDOUT))
     return fit.cache(), hold.cache()
 
 
@@ -129,7 +128,10 @@ def loan_margin_classifier(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- leaderboard
 
 def knn_scores(fit: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
-    """Majority vote of the k nearest fit rows (raw Euclidean over the numeric loan fields)."""
+    """Majority vote of the k nearest fit rows (raw Euclidean over the numeric loan fields).
+
+    Rows that still lack a field after imputation get the fit rows' majority label.
+    """
     def vec(d: DataFrame) -> DataFrame:
         ok = F.lit(True)
         for c in KNN_FEATURES:
@@ -140,13 +142,12 @@ def knn_scores(fit: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
     votes = nn.join(f.select(F.col("loan_id").alias("neighbour_id"), F.col("y").alias("_y")), "neighbour_id") \
         .groupBy("loan_id").agg(F.avg("_y").alias("_share"))
     return rows.join(votes, "loan_id", "left").withColumn(
-        "prediction", (F.coalesce("_share", F.lit(0.0)) >= 0.5).cast("double"))
+        "prediction", (F.coalesce("_share", F.lit(majority_accuracy(fit, fit)[0])) >= 0.5).cast("double"))
 
 
 def loan_model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Train and holdout accuracy of several classifiers, best holdout first."""
     fit, hold = split_frames(spark, root)
-    label, _ = majority_accuracy(fit, hold)
     results = [("majority_baseline", majority_accuracy(fit, fit)[1], majority_accuracy(fit, hold)[1])]
 
     def run(item):
@@ -181,7 +182,7 @@ def loan_tree_grid_search(spark: SparkSession, root: str) -> DataFrame:
     # fold-specific preparation, fitted on each fold's training part only
     folds = {}
     for f in range(5):
-        tr, te = fill_category_modes(df.where(F.col("fold") != f), df.where(F.col("fold") == f))
+        tr, te = imputed(df.where(F.col("fold") != f), df.where(F.col("fold") == f))
         prep = Pipeline(stages=prep_stages(CATEGORICAL, NUMERIC, one_hot=False)).fit(tr)
         folds[f] = (prep.transform(tr).select("features", "y").cache(), prep.transform(te).select("features", "y").cache())
 
@@ -198,7 +199,7 @@ def loan_tree_grid_search(spark: SparkSession, root: str) -> DataFrame:
         by_setting.setdefault((depth, leaf), []).append(score)
     summary = [(depth, leaf, fmean(s), stdev(s)) for (depth, leaf), s in by_setting.items()]
     best = min(summary, key=lambda r: (-r[2], r[0], -r[1]))
-    full = fill_category_modes(df)[0]
+    full = imputed(df)[0]
     model = fit_pipeline(DecisionTreeClassifier(labelCol="y", maxDepth=best[0], minInstancesPerNode=best[1], seed=42), full, one_hot=False)
     model.write().overwrite().save(f"{work_dir(spark, 'loan_tree_grid_search')}/best_model")
     return spark.createDataFrame([(*r, r == best) for r in summary], "max_depth int, min_leaf int, mean_accuracy double, sd_accuracy double, "
@@ -264,7 +265,7 @@ def loan_approval_prediction(spark: SparkSession, root: str) -> DataFrame:
     holdout_acc = accuracy(fit_pipeline(est, fit, one_hot=False).transform(hold))
     df = model_frame(spark, root)
     train = df.where((F.col("split") == "train") & F.col("loan_status").isNotNull())
-    train, test = fill_category_modes(train, df.where(F.col("split") == "test"))
+    train, test = imputed(train, df.where(F.col("split") == "test"))
     model = fit_pipeline(est, train, one_hot=False)
     pred = model.transform(test).select("loan_id", yn().alias("loan_status"))
     pred = write_table(pred, f"{out_dir}/predictions")

@@ -6,6 +6,8 @@ Every job takes ``(spark, root)`` where ``root`` holds ``loan_applications.parqu
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,26 +101,38 @@ def normalised_categories(df: DataFrame) -> DataFrame:
     return out.withColumn("gender", capitalize_first("gender"))
 
 
+AMOUNT_BY = ["education", "property_area", "married"]
+TERM_BY = [*AMOUNT_BY, "gender"]
+
+
+def fit_imputer(train: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Fill function with the modes and group means (groups after the mode fill) of ``train``; it also caps incomes."""
+    modes = fit_modes(train, ["gender", "married", "dependents", "self_employed", "credit_history"])
+    filled = apply_fill(train, modes)
+    amounts = fit_group_means(filled, "loan_amount", AMOUNT_BY, "_amt")
+    terms = fit_group_means(filled, "loan_amount_term", TERM_BY, "_term")
+
+    def fill(df: DataFrame) -> DataFrame:
+        df = apply_group_fill(apply_fill(df, modes), "loan_amount", amounts, AMOUNT_BY, "_amt")
+        return apply_group_fill(df, "loan_amount_term", terms, TERM_BY, "_term").withColumns({
+            "applicant_income": cap("applicant_income", APPLICANT_INCOME_CAP).cast("bigint"),
+            "coapplicant_income": cap("coapplicant_income", COAPPLICANT_INCOME_CAP)})
+
+    return fill
+
+
+def flagged_loans(spark: SparkSession, root: str) -> DataFrame:
+    """Applications with categories in one spelling and flags for a missing amount or credit history."""
+    return add_missing_flags(normalised_categories(loans(spark, root)), ["loan_amount", "credit_history"])
+
+
 def loan_imputation(spark: SparkSession, root: str) -> DataFrame:
     """Missing flags, train modes for categories and credit history, group means for
-    amount and term (groups after the mode fill), and capped incomes."""
-    df = add_missing_flags(normalised_categories(loans(spark, root)), ["loan_amount", "credit_history"])
-    train = df.where(F.col("split") == "train")
-    modes = fit_modes(train, ["gender", "married", "dependents", "self_employed", "credit_history"])
-    df = apply_fill(df, modes)
-    train = df.where(F.col("split") == "train")
-    amount_by = ["education", "property_area", "married"]
-    term_by = ["education", "property_area", "married", "gender"]
-    df = apply_group_fill(df, "loan_amount", fit_group_means(train, "loan_amount", amount_by, "_amt"),
-                          amount_by, "_amt")
-    df = apply_group_fill(df, "loan_amount_term", fit_group_means(train, "loan_amount_term", term_by, "_term"),
-                          term_by, "_term")
-    df = df.withColumns({
-        "applicant_income": cap("applicant_income", APPLICANT_INCOME_CAP).cast("bigint"),
-        "coapplicant_income": cap("coapplicant_income", COAPPLICANT_INCOME_CAP)})
-    return df.select("loan_id", "gender", "married", "dependents", "self_employed", "credit_history", "loan_amount",
-                     "loan_amount_term", "applicant_income", "coapplicant_income", "loan_amount_missing",
-                     "credit_history_missing")
+    amount and term, and capped incomes."""
+    df = flagged_loans(spark, root)
+    return fit_imputer(df.where(F.col("split") == "train"))(df).select(
+        "loan_id", "gender", "married", "dependents", "self_employed", "credit_history", "loan_amount", "loan_amount_term",
+        "applicant_income", "coapplicant_income", "loan_amount_missing", "credit_history_missing")
 
 
 def _mode_sql(c: str) -> str:
