@@ -266,7 +266,7 @@ def loan_approval_prediction(spark: SparkSession, root: str) -> DataFrame:
     df = model_frame(spark, root)
     train = df.where((F.col("split") == "train") & F.col("loan_status").isNotNull())
     train, test = imputed(train, df.where(F.col("split") == "test"))
-    model = fit_pipeline(est, train, one_hot=False)
+    model = fit_pipeline(est, train.cache(), one_hot=False)
     pred = model.transform(test).select("loan_id", yn().alias("loan_status"))
     pred = write_table(pred, f"{out_dir}/predictions")
     write_csv(pred, f"{out_dir}/predictions_csv")
