@@ -103,8 +103,10 @@ def test_token_counts_equal_the_library(spark):
     assert got == Counter((d, len((t or "").encode()), k, k > 1024) for (d, t), k in zip(rows, n))
 
 
+@pytest.mark.parametrize("at_once", [decontamination.PASSAGES_AT_ONCE, 40])
 @pytest.mark.parametrize("slack", [0])
-def test_passages_equal_a_scan(spark, slack):
+def test_passages_equal_a_scan(spark, slack, at_once, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASSAGES_AT_ONCE", at_once)
     rng = random.Random(3)
     vocabulary = ["the", "of", "Été", "x1", "ab", "q"] + [f"w{i}" for i in range(30)]
     text = lambda n: " ".join(rng.choice(vocabulary) + rng.choice(["", ",", "."]) for _ in range(n))
