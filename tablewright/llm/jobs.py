@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm import (decontamination, html_text, mixing, perplexity, quality_classifier, simhash, substring_dedup,
-                             suffix_dedup, token_counts, warc)
+from tablewright.llm import (decontamination, html_text, mixing, packing, perplexity, quality_classifier, simhash,
+                             substring_dedup, suffix_dedup, token_counts, warc)
 from tablewright.sources.tables import read_table
 
 
@@ -78,3 +78,11 @@ def page_archive(spark: SparkSession, root: str) -> DataFrame:
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """Main text of every page, without menus, adverts and other surroundings."""
     return html_text.extract_text(read_table(spark, root, "pages"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pieces of all documents packed into sequences of 1024 tokens; the tokenizer's folder is named by TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        pieces = packing.token_pieces(read_table(spark, root, "documents"), file.read(), width=1024)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return packing.pack(pieces, ["doc_id", "start", "ids_crc32"], width=1024)

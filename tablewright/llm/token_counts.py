@@ -64,7 +64,7 @@ def _worker_lengths(definition: str, frequent: tuple[tuple[str, int], ...]) -> P
     return PreTokenLengths(definition, dict(frequent))
 
 
-def _check_supported(definition: str) -> None:
+def check_supported(definition: str) -> None:
     spec = json.loads(definition)
     split = spec.get("pre_tokenizer") or {}
     if spec.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") \
@@ -96,7 +96,7 @@ def token_counts(documents: DataFrame, definition: str, limit: int = 1024, id_co
     one token each, as by its default. NULL and empty texts have no tokens. Rows that repeat an
     id are counted one by one; other columns are ignored.
     """
-    _check_supported(definition)
+    check_supported(definition)
     special = special_split(definition)
     lengths = PreTokenLengths(definition, {})
     frequent = tuple((p, lengths[p]) for p in frequent_pre_tokens(documents, text_col))
