@@ -89,11 +89,16 @@ def smote_synthesis(spark: SparkSession, root: str) -> DataFrame:
     copies = copies.join(n_nb, "record_id").withColumn(
         "rank", F.least(F.col("rank"), F.col("_k"))).join(nn.select("record_id", "rank", "neighbour_id"),
                                                           ["record_id", "rank"])
+    return between_parents(copies, minority, ["record_id", "copy", "neighbour_id"])
+
+
+def between_parents(copies: DataFrame, minority: DataFrame, keep: list[str]) -> DataFrame:
+    """Synthetic records: numbers ``gap`` of the way from record to neighbour, categories from the parent that ``_side`` picks."""
     a = minority.select("record_id", *NUMERIC_COLS, *STRING_COLS)
     b = minority.select(F.col("record_id").alias("neighbour_id"), *[F.col(c).alias(f"nb_{c}") for c in NUMERIC_COLS],
                         *[F.col(c).alias(f"nb_{c}") for c in STRING_COLS])
     j = copies.join(a, "record_id").join(b, "neighbour_id")
-    return j.select("record_id", "copy", "neighbour_id",
+    return j.select(*keep,
                     *[(F.col(c) + F.col("gap") * (F.col(f"nb_{c}") - F.col(c))).alias(c) for c in NUMERIC_COLS],
                     *[F.when(F.col("_side"), F.col(c)).otherwise(F.col(f"nb_{c}")).alias(c) for c in STRING_COLS],
                     F.lit(1).alias("label"))
