@@ -138,10 +138,9 @@ SELECT image_id, list(x ORDER BY p) AS gray, height, width FROM g GROUP BY image
 """
 
 
-def image_normalization(spark: SparkSession, root: str) -> DataFrame:
-    """Channel-first values standardised by the collection's training channel statistics."""
-    df = valid(spark, root)
-    stats_rows = channel_statistics(df.where(F.col("split") == "train")).collect()  # collections x channels
+def normalized(df: DataFrame, reference: DataFrame) -> DataFrame:
+    """Channel-first values of ``df``, standardised by the channel statistics of each collection in ``reference``."""
+    stats_rows = channel_statistics(reference).collect()  # collections x channels
     stats: dict[str, tuple[np.ndarray, np.ndarray]] = {}
     for coll in {r["collection"] for r in stats_rows}:
         rows = sorted((r for r in stats_rows if r["collection"] == coll), key=lambda r: r["channel"])
@@ -149,6 +148,12 @@ def image_normalization(spark: SparkSession, root: str) -> DataFrame:
     return df.select("image_id", img.standardized_udf(stats).alias("values"), "height", "width", "channels")
 
 
+def image_normalization(spark: SparkSession, root: str) -> DataFrame:
+    """Channel-first values standardised by the collection's training channel statistics."""
+    df = valid(spark, root)
+    return normalized(df, df.where(F.col("split") == "train"))
+
+
 IMAGE_NORMALIZATION_SQL = f"""
 WITH st AS ({IMAGE_CHANNEL_STATISTICS_SQL}),
 v AS (SELECT image_id, collection, height, width, channels, hex(pixels) AS hx, unnest(range(octet_length(pixels))) AS p
