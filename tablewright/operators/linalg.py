@@ -118,3 +118,88 @@ def moment_sums_by(df: DataFrame, x: str, y: str, key: str) -> dict:
         out[r["k"]] = {"n": r["n"], "xtx": np.array(r["xtx"]).reshape(d, d), "xty": np.array(r["xty"]).reshape(d, e),
                        "yty": np.array(r["yty"]).reshape(e, e)}
     return out
+
+
+def lasso(gram: np.ndarray, target: np.ndarray, penalty: float, start: np.ndarray | None = None, tolerance: float = 1e-10,
+          sweeps: int = 100_000) -> np.ndarray:
+    """Coefficients b that minimise b'Gb / 2 - c'b + penalty sum |b|, by coordinate descent on G and c.
+
+    With centred moments G = X'X / n and c = X'y / n this is the lasso of y on X. Columns without spread stay 0.
+    """
+    b = np.zeros(len(target)) if start is None else start.copy()
+    spread = np.diag(gram)
+    usable = np.flatnonzero(spread > 1e-12 * max(spread.max(initial=0.0), 1e-300))
+    slope = target - gram @ b
+    for _ in range(sweeps):
+        worst = 0.0
+        for j in usable:
+            pull = slope[j] + spread[j] * b[j]
+            new = np.sign(pull) * max(abs(pull) - penalty, 0.0) / spread[j]
+            if new != b[j]:
+                worst = max(worst, abs(new - b[j]) * spread[j])
+                slope -= gram[:, j] * (new - b[j])
+                b[j] = new
+        if worst <= tolerance * max(penalty, 1e-300):
+            break
+    return b
+
+
+def leading_components(df: DataFrame, blob: str, k: int = 2, block: int = 8, tolerance: float = 1e-11, passes: int = 60
+                       ) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Mean, top-``k`` unit eigenvectors (columns), eigenvalues and total variance of long byte vectors / 255.
+
+    For vectors of d values no d x d matrix is formed. Each pass over the rows multiplies the covariance (divisor
+    n - 1) with a block of directions; what is new in the products is the next block, and the eigenvectors are sought in
+    all directions so far (block Krylov iteration) until they no longer leave a remainder. The driver holds d x block numbers
+    a pass. The largest entry of each component is positive. Fewer than two rows have no components.
+    """
+    data = df.select(F.col(blob).alias("v")).where(F.col(blob).isNotNull())
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[np.ndarray]:
+        return (np.stack([np.frombuffer(v, np.uint8) for v in b["v"]]) / 255.0 for b in batches if len(b))
+
+    def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for X in rows(batches):
+            yield pd.DataFrame({"n": [len(X)], "s": [X.sum(axis=0)], "ss": [float((X * X).sum())]})
+
+    total = added_up(data.mapInPandas(sums, "n long, s array<double>, ss double")).toArrow()
+    if not total.num_rows or total["n"][0].as_py() < 2:
+        return np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0
+    n = total["n"][0].as_py()
+    mean = total["s"].combine_chunks().flatten().to_numpy() / n
+    variance = (total["ss"][0].as_py() - n * mean @ mean) / (n - 1)
+    sc = df.sparkSession.sparkContext
+
+    def times_covariance(directions: np.ndarray) -> np.ndarray:
+        shared = sc.broadcast((mean, directions))
+
+        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            centre, V = shared.value
+            out = np.zeros_like(V)
+            for X in rows(batches):
+                X -= centre
+                out += X.T @ (X @ V)
+            yield pd.DataFrame({"p": [out.ravel()]})
+
+        found = added_up(data.mapInPandas(multiply, "p array<double>")).toArrow()
+        shared.unpersist()
+        return found["p"].combine_chunks().flatten().to_numpy().reshape(directions.shape) / (n - 1)
+
+    fresh = np.linalg.qr(np.random.default_rng(42).normal(size=(len(mean), min(block, len(mean)))))[0]
+    basis, products = np.zeros((len(mean), 0)), np.zeros((len(mean), 0))
+    for _ in range(passes):
+        basis, products = np.hstack([basis, fresh]), np.hstack([products, times_covariance(fresh)])
+        inner = basis.T @ products
+        values, mix = np.linalg.eigh((inner + inner.T) / 2)
+        values, mix = values[::-1][:k], mix[:, ::-1][:, :k]
+        vectors = basis @ mix
+        left_over = np.linalg.norm(products @ mix - vectors * values, axis=0)
+        fresh = products[:, -fresh.shape[1]:]
+        for _ in range(2):
+            fresh = fresh - basis @ (basis.T @ fresh)
+        directions, sizes, _ = np.linalg.svd(fresh, full_matrices=False)
+        fresh = directions[:, sizes > 1e-12 * max(variance, 1e-300)]
+        if left_over.max() <= tolerance * variance or not fresh.shape[1]:
+            break
+    largest = vectors[np.abs(vectors).argmax(axis=0), np.arange(vectors.shape[1])]
+    return mean, vectors * np.where(largest < 0, -1.0, 1.0), values, variance

@@ -9,6 +9,7 @@ Every job takes ``(spark, root)`` where ``root`` holds ``images.parquet`` (and
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import sql_unit_hash, unit_hash
 from tablewright.operators import images as img
+from tablewright.operators.linalg import leading_components
 from tablewright.operators.relational import broadcast_if_small
 from tablewright.operators.sampling import minibatches
 from tablewright.operators.similarity import blocked_top_k
@@ -345,3 +347,28 @@ def cat_logistic_gradient_descent(spark: SparkSession, root: str) -> DataFrame:
     weights = [(i, float(v)) for i, v in enumerate(w)] + [(-1, float(b))]
     write_table(spark.createDataFrame(weights, "index int, weight double"), f"{out_dir}/weights")
     return spark.createDataFrame(history, "epoch int, loss double, train_accuracy double")
+
+
+# ---------------------------------------------------------------- principal components
+
+CAT_BYTES = 64 * 64 * 3
+
+
+def image_principal_components(spark: SparkSession, root: str) -> DataFrame:
+    """Two principal components of every cat image, fitted on the train images, with their variances.
+
+    A component with less than 10^-9 of the total variance gives 0.
+    """
+    cats = images(spark, root).where(F.col("collection") == "cats").where(F.octet_length("pixels") == CAT_BYTES)
+    mean, vectors, values, variance = leading_components(cats.where(F.col("split") == "train"), "pixels", k=2)
+    used = [j for j, v in enumerate(values) if variance > 0 and v >= 1e-9 * variance]
+    shared = spark.sparkContext.broadcast((mean, vectors[:, used] if used else np.zeros((CAT_BYTES, 0))))
+
+    def scores(pixels: pd.Series) -> pd.Series:
+        centre, components = shared.value
+        return pd.Series([(np.frombuffer(v, np.uint8) / 255.0 - centre) @ components for v in pixels], dtype=object)
+
+    found = cats.select("image_id", (F.pandas_udf(scores, "array<double>")("pixels") if used else F.array().cast("array<double>")).alias("s"))
+    zero = F.lit(0.0)
+    return found.select("image_id", *[F.coalesce(F.get("s", F.lit(j)), zero).alias(f"pc{j + 1}") for j in range(2)],
+                        *[F.lit(float(values[j]) if j in used else 0.0).alias(f"explained_{j + 1}") for j in range(2)])
