@@ -36,9 +36,16 @@ def write_metrics(spark: SparkSession, path: str, metrics: dict[str, float | int
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", schema: str | None = None,
-                   null_tokens: tuple[str, ...] = ()) -> DataFrame:
-    """CSV/TSV with a header; extra missing-value tokens become NULL in string columns."""
+                   null_tokens: tuple[str, ...] = (), whole_texts: bool = False) -> DataFrame:
+    """CSV/TSV with a header; extra missing-value tokens become NULL in string columns.
+
+    With ``whole_texts`` quoted values may span lines and come back character for character; an empty quoted value
+    is then an empty text and one without quotes NULL. Such a file is read by one task.
+    """
     reader = spark.read.option("header", True).option("sep", sep).option("escape", '"')
+    if whole_texts:
+        # The token stands for missing values while parsing only; a quoted value never equals it.
+        reader = reader.options(multiLine=True, lineSep="\n", emptyValue="", nullValue="\u0001missing")
     reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
     df = reader.csv(path)
     if not null_tokens:
