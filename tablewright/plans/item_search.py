@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.hashing import unit_hash
-from tablewright.operators.boosting import Bins, boost, cells, fit_bins, squared_errors
+from tablewright.operators.boosting import boost, cells, fit_bins, squared_errors
+from tablewright.operators.callables import apply_groups, map_column
 from tablewright.operators.learn import parallel_map
 from tablewright.plans.item_models import HOLDOUT
 from tablewright.plans.items import items, row_key
@@ -55,8 +56,7 @@ def search_errors(labelled: DataFrame) -> DataFrame:
                 for m in MIN_LEAF for r in RATES for d in DEPTHS]
     each = every.select("*", F.inline(F.array(*settings)))
     # A group holds the cells of one repeat, whose number the bins bound.
-    errors = each.groupBy("repeat", *SETTINGS).applyInPandas(
-        _held_out_errors, "min_leaf int, learning_rate double, max_depth int, n_trees int, mse double")
+    errors = apply_groups(each, ["repeat", *SETTINGS], _held_out_errors, "min_leaf int, learning_rate double, max_depth int, n_trees int, mse double")
     return errors.groupBy("min_leaf", "n_trees", "learning_rate", "max_depth").agg(F.sqrt(F.avg(F.nanvl("mse", F.lit(None)))).alias("rmse"))
 
 
@@ -81,11 +81,10 @@ def item_sales_boosting_grid_search(spark: SparkSession, root: str) -> DataFrame
         final = [best["n_trees"]]
         state = {"bins": vars(bins), "start": model.start, "rate": model.rate, "trees": [[s, v.tolist()] for s, v in model.trees]}
         write_table(spark.createDataFrame([(json.dumps(state),)], "model string"), f"{out_dir}/model")
-        predict = F.pandas_udf(lambda x: pd.Series(model.stages(np.stack(x.to_numpy()).astype(np.int64), final)[final[0]] if len(x) else [],
-                                                   dtype=float), "double")
-        test = raw.where("split = 'test'")
-        write_csv(test.select("item_identifier", "outlet_identifier", predict(F.array(*map(bins.of, bins.columns))).alias("item_outlet_sales")),
-                  f"{out_dir}/forecast_csv")
+        predict = lambda x: pd.Series(model.stages(np.stack(x.to_numpy()).astype(np.int64), final)[final[0]] if len(x) else [], dtype=float)
+        test = raw.where("split = 'test'").select("item_identifier", "outlet_identifier", F.array(*map(bins.of, bins.columns)).alias("x"))
+        write_csv(map_column(test, "x", predict, "double", "item_outlet_sales"), f"{out_dir}/forecast_csv",
+                  ["item_identifier", "outlet_identifier", "item_outlet_sales"])
         error = squared_errors(known, model.stages(np.stack(known["x"].to_numpy()).astype(np.int64), final)[final[0]])
         spread = known["ss"].sum() - known["s"].sum() ** 2 / known["n"].sum()
         write_metrics(spark, f"{out_dir}/metrics", {"rmse": (error / known["n"].sum()) ** 0.5, "r2": 1 - error / spread if spread else None})
