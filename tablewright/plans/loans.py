@@ -94,11 +94,17 @@ WHERE NOT coalesce(applicant_income < 0, false) AND NOT coalesce(coapplicant_inc
 
 # ---------------------------------------------------------------- imputation and features
 
+CATEGORIES = ["married", "dependents", "self_employed", "education", "property_area"]
+
+
+def trimmed_categories(df: DataFrame) -> DataFrame:
+    """Trimmed strings, and gender in one spelling."""
+    return df.withColumns({c: F.trim(c) for c in CATEGORIES}).withColumn("gender", capitalize_first("gender"))
+
+
 def normalised_categories(df: DataFrame) -> DataFrame:
     """Trimmed strings in one spelling, each word capitalised, whatever their case."""
-    out = df.withColumns({c: F.initcap(F.trim(c)) for c in ["married", "dependents", "self_employed", "education",
-                                                  "property_area"]})
-    return out.withColumn("gender", capitalize_first("gender"))
+    return trimmed_categories(df).withColumns({c: F.initcap(c) for c in CATEGORIES})
 
 
 AMOUNT_BY = ["education", "property_area", "married"]
@@ -129,7 +135,7 @@ def flagged_loans(spark: SparkSession, root: str) -> DataFrame:
 def loan_imputation(spark: SparkSession, root: str) -> DataFrame:
     """Missing flags, train modes for categories and credit history, group means for
     amount and term, and capped incomes."""
-    df = flagged_loans(spark, root)
+    df = add_missing_flags(trimmed_categories(loans(spark, root)), ["loan_amount", "credit_history"])
     return fit_imputer(df.where(F.col("split") == "train"))(df).select(
         "loan_id", "gender", "married", "dependents", "self_employed", "credit_history", "loan_amount", "loan_amount_term",
         "applicant_income", "coapplicant_income", "loan_amount_missing", "credit_history_missing")

@@ -197,6 +197,16 @@ def test_review_classifiers_beat_majority(spark, root):
     assert _acc(tfidf, "prediction", "sentiment") > majority
 
 
+def test_weighted_terms_beat_class_frequencies(spark):
+    from tablewright.plans import review_models
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = read_table(spark, root, "reviews").select("review_id", "sentiment").distinct()
+    tfidf, logistic = (_acc(job(spark, root).join(labels, "review_id"), "prediction", "sentiment")
+                       for job in (review_models.review_sentiment_tfidf, review_models.review_sentiment_logistic))
+    assert tfidf > logistic
+
+
 def test_feature_sets_beat_majority_on_sf01(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     p = read_table(spark, root, "passengers").where("split = 'train' AND survived IS NOT NULL")
