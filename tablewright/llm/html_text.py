@@ -6,8 +6,9 @@ holds it). Decoding then picks the most likely page as a whole in which nothing
 discarded element is kept, so an element and its ancestors never contradict each other.
 
 The trees learn from the pages themselves: where a page marks its article and its surroundings
-by standard elements or telling names, those give the labels. Each example is also shown with its
-names hidden, so the trees learn what such elements look like on pages that name nothing.
+by standard elements or telling names, those give the labels, and on such pages they decide. Each
+example is also shown with its names hidden, and as another kind of element, so the trees learn what
+such elements look like on pages that name nothing.
 """
 
 from __future__ import annotations
@@ -41,6 +42,11 @@ AROUND_WORDS = frozenset("ad ads advert advertisement banner breadcrumb breadcru
                          "disqus footer header masthead menu modal nav navbar navigation newsletter notice popup promo related "
                          "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 ARTICLE_WORDS = frozenset("article articlebody content entry main post story".split())
+#: Those that mark an article by themselves, and those that stand for headlines inside one.
+TELLING_WORDS = frozenset("article articlebody entry post story".split())
+HEADLINE_WORDS = frozenset("header masthead".split())
+#: Log odds of elements whose names tell what they are: no estimate outweighs them.
+CERTAIN = 1e6
 #: A start tag that closes an open element of the same kind, and what stops the search for it.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}),
           "th": ({"td", "th"}, {"table", "tr"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -48,6 +54,8 @@ CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "tr": ({"tr"}, {"table"}), "td":
 ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header "
                            "hr main menu nav ol p pre section table ul".split())
 HIDDEN_FEATURES = 6
+#: Columns that say 'paragraph or heading' and 'list'.
+KIND_FEATURES = [-3, -2]
 
 
 @dataclass
@@ -147,17 +155,29 @@ def node_features(nodes: list[Node]) -> np.ndarray:
 
 
 def named_labels(nodes: list[Node]) -> list[int | None]:
-    """1 for elements in or around a marked article, 0 for marked surroundings, None where nothing tells."""
+    """1 for elements in or around a marked article, 0 for marked surroundings, None where nothing tells.
+
+    Standard elements mark articles; on pages without them, names such as 'post' do. Names say nothing about an element
+    that holds the article, and 'header' nothing inside one, where it marks the headline.
+    """
+    marks = lambda node: node.tag in ARTICLE
+    if not any(map(marks, nodes)):
+        marks = lambda node: bool(node.names & TELLING_WORDS) and not node.names & AROUND_WORDS and node.tag not in INLINE
+    holds = [False] * len(nodes)
+    for i in range(len(nodes) - 1, 0, -1):
+        holds[nodes[i].parent] |= holds[i] or marks(nodes[i])
     labels: list[int | None] = []
-    inside = []
-    for node in nodes:
+    inside: list[bool] = []
+    for i, node in enumerate(nodes):
         within = node.parent >= 0 and inside[node.parent]
-        out = node.tag in SILENT | SURROUNDINGS or bool(node.names & AROUND_WORDS) or node.tag == "header" and not within
-        if node.parent >= 0 and labels[node.parent] == 0 or out and node.parent >= 0:
+        names = node.names - HEADLINE_WORDS if within or marks(node) else node.names
+        out = node.tag in SILENT | SURROUNDINGS or bool(names & AROUND_WORDS) and not holds[i] or (
+            node.tag == "header" and not within and not holds[i])
+        if node.parent >= 0 and (out or labels[node.parent] == 0):
             labels.append(0)
             inside.append(False)
             continue
-        inside.append(within or node.tag in ARTICLE)
+        inside.append(within or marks(node))
         labels.append(1 if inside[-1] else None)
     for i in range(len(nodes) - 1, 0, -1):
         if labels[i] == 1 and labels[nodes[i].parent] is None:
@@ -204,16 +224,18 @@ def fit_trees(pages: DataFrame, html_col: str = "html", id_col: str = "page_id",
             rows = node_features(nodes)
             unnamed = rows.copy()
             unnamed[:, :HIDDEN_FEATURES] = 0
+            swapped = unnamed.copy()   # surroundings made of paragraphs, articles of lists and plain elements
+            swapped[:, KIND_FEATURES] = unnamed[:, KIND_FEATURES[::-1]]
             for i, label in enumerate(named):
                 if label is not None and nodes[i].tag not in SILENT and any(x == 1 for x in named):
-                    features += [rows[i].tolist(), unnamed[i].tolist()]
-                    labels += [float(label)] * 2
+                    features += [rows[i].tolist(), unnamed[i].tolist(), swapped[i].tolist()]
+                    labels += [float(label)] * 3
         return {"features": features, "label": labels}
 
     page = "<body><nav><a>Home</a><a>News</a></nav><main><h1>Title</h1><p>One sentence, and another.</p></main></body>"
     chosen = pages.where(draw <= share).select(utf8(html_col).alias("html")).union(
         pages.sparkSession.range(1).select(F.lit(page).cast("binary").alias("html")))
-    examples = stored(map_batches(chosen, run, "features array<double>, label double").coalesce(1), "nodes")
+    examples = stored(map_batches(chosen, run, "features array<double>, label double").repartition(1), "nodes")
     model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.4, seed=7).fit(
         examples.select(array_to_vector("features").alias("features"), "label"))
     path = work_dir(pages.sparkSession, "trees")
@@ -258,8 +280,9 @@ def main_text(html: str, trees: BoostedTrees) -> str:
 
 
 def kept_text(nodes: list[Node], log_odds: np.ndarray) -> str:
-    """Text of the elements that decoding keeps, one line per block."""
-    kept = decode(nodes, log_odds)
+    """Text of the elements that decoding keeps, one line per block. Names decide where they tell, else the estimates."""
+    told = np.array([np.nan if label is None else (2 * label - 1) * CERTAIN for label in named_labels(nodes)])
+    kept = decode(nodes, np.where(np.isnan(told), log_odds, told))
     block, pieces = [], []
     for i, node in enumerate(nodes):
         block.append(block[node.parent] if node.tag in INLINE and node.parent >= 0 else i)

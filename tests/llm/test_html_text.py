@@ -35,6 +35,29 @@ def test_article_without_surroundings(trees, start, end):
     assert not any(w in " ".join(lines) for w in ("Topic", "Buy", "First!", "Mail", "site", "var a"))
 
 
+ARTICLE_HTML = ('<h1>A title</h1><p>First, a sentence.</p><p><a href="/x">A paragraph that is one link</a></p><ul><li>One item</li>'
+                '<li><a href="/y">Two</a></li></ul><table><tr><td>cell a</td><td>cell b</td></tr></table><blockquote>Said.</blockquote><p>Last &lt;one&gt;.</p>')
+ARTICLE_LINES = ["A title", "First, a sentence.", "A paragraph that is one link", "One item", "Two", "cell a", "cell b", "Said.", "Last <one>."]
+
+
+@pytest.mark.parametrize("before,after", [
+    ("<article>", "</article><footer><p>All rights reserved, of course. Really.</p></footer>"),
+    ("<article>", "</article><aside><p>Read this as well, please. It is good.</p></aside>"),
+    ("<article>", '</article><div class="footer"><p>Imprint, terms. And more.</p></div>'),
+    ("<article>", '</article><div class="comments"><p>I agree, wholly. Nice one.</p><p>So do I.</p></div>'),
+    ("<article>", '</article><section id="comments"><ol><li><p>First! Good, very good.</p></li></ol></section>'),
+    ('<div class="sidebar"><p>About us: we write, and you read.</p></div><main>', "</main>"),
+    ('<header><p>The daily paper, since 1900.</p></header><article><header class="entry-header">', "</header></article>"),
+    ('<div class="page has-sidebar"><nav><p>Home, news, sport.</p></nav><article>', '<div class="share"><p>Tell a friend, or two.</p></div></article></div>'),
+    ('<div class="cookie-notice"><p>We use cookies, as all do. Fine?</p></div><div class="post">', '</div><div class="related"><p>More, and more. Of it.</p></div>'),
+    ('<div class="ad"><p>Buy one, get one. Now.</p></div><article><div class="story-body">', "</div></article>"),
+    ('<table class="layout"><tr><td class="menu"><p>Home. News.</p></td><td><article>', "</article></td></tr></table>"),
+    ('<div id="newsletter"><p>Sign up, it is free.</p></div><main><article>', '</article><div class="respond"><p>Leave a reply, please.</p></div></main>')])
+def test_other_layouts_give_exactly_the_article(trees, before, after):
+    html = f"<html><body class='single-post'>{before}{ARTICLE_HTML}{after}</body></html>"
+    assert html_text.main_text(html, trees).split("\n") == ARTICLE_LINES
+
+
 def test_kept_elements_have_kept_parents(trees):
     rng = random.Random(4)
     for n in range(20):
