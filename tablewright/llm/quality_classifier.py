@@ -89,7 +89,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "label", i
     draw = F.xxhash64(F.lit("sample"), F.col(id_col)) / float(1 << 64) + 0.5
     share = sample / max(sample, rows.count())
     chosen = (rows.select(draw.alias("draw"), F.col(label_col).cast("int").alias("label"), utf8(text_col).alias("text"))
-              .where(F.col("draw") <= share).coalesce(1).sortWithinPartitions("draw", "text"))
+              .where(F.col("draw") <= share).repartition(1).sortWithinPartitions("draw", "text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         examples = [(slots.astype(np.int32), values.astype(np.float32), label)
