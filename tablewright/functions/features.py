@@ -101,12 +101,6 @@ def fold_title(title: Column | str, sex: Column | str) -> Column:
             .otherwise(merged))
 
 
-def ordinal_code(value: Column | str, levels: Sequence[str], start: int = 0) -> Column:
-    """Position of the value in a given level order, counted from ``start``; unknown gives NULL."""
-    pos = F.array_position(F.array(*[F.lit(x) for x in levels]), _c(value))
-    return F.when(pos > 0, pos - 1 + F.lit(start)).cast("int")
-
-
 def apply_rules(value: Column | str, rules: Sequence[tuple[Column, Column]]) -> Column:
     """Ordered conditional overwrites where the last matching rule wins, even over a
     non-NULL value; rows no rule matches keep ``value``."""

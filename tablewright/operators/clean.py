@@ -17,12 +17,6 @@ from tablewright.operators.profile import exact_quantiles
 from tablewright.operators.relational import join_null_safe
 
 
-def null_if(df: DataFrame, column: str, sentinels: Sequence) -> DataFrame:
-    """Turn sentinel values (0, '', 'None' ...) into NULL."""
-    c = F.col(column)
-    return df.withColumn(column, F.when(c.isin(list(sentinels)), F.lit(None)).otherwise(c))
-
-
 def add_missing_flags(df: DataFrame, columns: Sequence[str], suffix: str = "_missing") -> DataFrame:
     """0/1 flag per column, taken before any imputation."""
     return df.withColumns({f"{c}{suffix}": F.col(c).isNull().cast("int") for c in columns})
@@ -39,11 +33,6 @@ def fit_modes(df: DataFrame, columns: Sequence[str]) -> dict[str, object]:
         return dict(pool.map(mode, columns))
 
 
-def fit_means(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    row = df.agg(*[F.avg(c).alias(c) for c in columns]).collect()[0]
-    return {c: row[c] for c in columns}
-
-
 def apply_fill(df: DataFrame, values: dict[str, object]) -> DataFrame:
     """Replace NULLs with fitted constants (modes, means or literals such as 'Unavailable')."""
     return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType))
@@ -90,9 +79,3 @@ def apply_rare_levels(df: DataFrame, kept: dict[str, list[str]], other: str = "O
     """Values outside the kept levels (rare or unseen) become ``other``."""
     return df.withColumns({c: F.when(F.col(c).isin(levels), F.col(c)).otherwise(F.lit(other))
                            for c, levels in kept.items()})
-
-
-def drop_sparse_columns(df: DataFrame, profile: DataFrame, max_share: float = 0.05) -> DataFrame:
-    """Keep the columns whose missing share is strictly below ``max_share``."""
-    keep = {r["column"] for r in profile.where(F.col("share") < max_share).collect()}
-    return df.select(*[c for c in df.columns if c in keep or c not in {r["column"] for r in profile.collect()}])

@@ -29,35 +29,12 @@ def unpivot(df: DataFrame, ids: Sequence[str], columns: Sequence[str],
     return wide.unpivot(list(ids), list(columns), name, value)
 
 
-def select_columns(df: DataFrame, names: Sequence[str] = (), dtype: str | None = None,
-                   prefix: str | None = None, drop: bool = False) -> DataFrame:
-    """Keep (or drop) columns chosen by name, type name or prefix."""
-    chosen = []
-    for field in df.schema.fields:
-        hit = field.name in names
-        hit = hit or (dtype is not None and field.dataType.simpleString() == dtype)
-        hit = hit or (prefix is not None and field.name.startswith(prefix))
-        chosen.append((field.name, hit))
-    keep = [n for n, hit in chosen if hit != drop]
-    return df.select(*keep)
-
-
 def stack_splits(train: DataFrame, test: DataFrame, split_col: str = "split") -> DataFrame:
     """Union train and test by name; columns missing on one side become NULL."""
     return (train.withColumn(split_col, F.lit("train"))
             .unionByName(test.withColumn(split_col, F.lit("test")), allowMissingColumns=True))
 
 
-def attach(df: DataFrame, lookup: DataFrame, on: Sequence[str] | str, how: str = "left") -> DataFrame:
-    """Keyed lookup of per-key statistics onto rows.
-
-    Per-key aggregates are joined rather than computed with a window, so a hot
-    key never lands whole in one task: AQE broadcasts a small lookup at run
-    time and splits skewed partitions of a sort-merge join.
-    """
-    return df.join(lookup, on=on, how=how)
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` where NULL matches NULL; the right side's key columns are dropped.
 
@@ -75,17 +52,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, on=cond_all, how=how).drop(*[f"__r_{k}" for k in keys])
 
 
-def filter_by_vocab(df: DataFrame, vocab: DataFrame, column: str, keep: bool = True,
-                    vocab_column: str | None = None) -> DataFrame:
-    """Keep rows whose ``column`` is in ``vocab`` (semi join) or not in it (anti join)."""
-    v = vocab.select(F.col(vocab_column or column).alias(column)).distinct()
-    return df.join(v, on=column, how="left_semi" if keep else "left_anti")
-
-
-def coalesce_cols(*cols: Column) -> Column:
-    return F.coalesce(*cols)
-
-
 def normalize_schema(df: DataFrame, casts: dict[str, str] | None = None) -> DataFrame:
     """Lower-case column names and cast chosen columns; unparseable values become NULL
     (``try_cast``) instead of failing the job."""
@@ -102,11 +68,6 @@ def sort_rows(df: DataFrame, by: Sequence[Column | str], limit: int | None = Non
     return out.limit(limit) if limit is not None else out
 
 
-def distinct_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct combinations of ``columns`` (NULL is a value)."""
-    return df.select(*columns).distinct()
-
-
 def unstack_splits(df: DataFrame, split_col: str = "split") -> tuple[DataFrame, DataFrame]:
     """The train and test rows of a stacked table."""
     return df.where(F.col(split_col) == "train"), df.where(F.col(split_col) == "test")
@@ -118,11 +79,6 @@ def attach_labels(items: DataFrame, labels: DataFrame, key: Sequence[str] | str,
     return items.join(broadcast_if_small(labels, max_broadcast_rows), on=key, how="left")
 
 
-def bind_columns(left: DataFrame, right: DataFrame, key: Sequence[str] | str) -> DataFrame:
-    """Recombine column blocks of the same rows by key (never by position)."""
-    return left.join(right, on=key, how="inner")
-
-
 def compare_levels(df: DataFrame, columns: Sequence[str], split_col: str = "split") -> DataFrame:
     """Level counts per side of a train / test table, flagging levels seen on one side only."""
     long = df.select(split_col, *[F.col(c).cast("string").alias(c) for c in columns]).unpivot(
