@@ -42,13 +42,15 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, root: str) -
 def mix_by_source(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Documents that the source mix takes, with ``copies`` (how often) and ``taken`` (words, repeats counted).
 
-    Rows that repeat an id are taken as often as the one of them taken most.
+    Rows that repeat an id are taken as often as the one of them taken most. Columns of these two
+    names are replaced.
     """
     mixed = mixing.mix_sources(documents).where("taken > 0")
-    shares = mixed.groupBy(F.col("doc_id").alias("id")).agg(F.max("copies").alias("copies"))
+    shares = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies"))
     size = F.coalesce(F.regexp_count("text", F.lit(mixing.WORD)), F.lit(0))
-    return (documents.join(shares, F.col("doc_id").eqNullSafe(F.col("id"))).drop("id")
-            .withColumn("taken", (F.col("copies") * size).cast("long")))
+    joined = documents.drop("copies", "taken").alias("d").join(
+        shares.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")))
+    return joined.select("d.*", "copies", (F.col("copies") * size).cast("long").alias("taken"))
 
 
 STAGES = [
