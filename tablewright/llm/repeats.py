@@ -13,7 +13,8 @@ mostly share theirs, so one row stands for a whole fragment of windows.
 4. Anchors with very many distinct fragments are compared by window fingerprints, which
    spread over all tasks, so no group grows with the corpus.
 
-Fragments are told apart by two 64-bit hashes of their contents.
+Fragments are told apart by two 64-bit hashes of their contents. A row is known by its id and a
+64-bit hash together, so documents with different ids never share a key.
 """
 
 from __future__ import annotations
@@ -116,8 +117,8 @@ def fragments(documents: DataFrame, kind: Passages) -> DataFrame:
 def _distinct_fragments(unlike: DataFrame, documents: DataFrame, kind: Passages) -> DataFrame:
     """Each distinct fragment with its content: anchor, frag, first, copies, content."""
     one = unlike.groupBy("anchor", "frag").agg(
-        F.min("doc").alias("first"), F.count("*").alias("copies"), F.min(F.struct("uid", "start", "windows")).alias("o"))
-    wanted = one.groupBy(F.col("o.uid").alias("uid")).agg(F.collect_list(F.struct(
+        F.min("doc").alias("first"), F.count("*").alias("copies"), F.min(F.struct("uid", "doc", "start", "windows")).alias("o"))
+    wanted = one.groupBy(F.col("o.uid").alias("uid"), F.col("o.doc").alias("doc")).agg(F.collect_list(F.struct(
         "anchor", "frag", "first", "copies", F.col("o.start").alias("start"), F.col("o.windows").alias("windows"))).alias("cuts"))
 
     def run(batch: pa.RecordBatch) -> dict:
@@ -131,7 +132,7 @@ def _distinct_fragments(unlike: DataFrame, documents: DataFrame, kind: Passages)
                 rows["content"].append(kind.content(symbols, cut["start"], cut["start"] + cut["windows"] + kind.length - 1))
         return rows
 
-    joined = documents.join(wanted, "uid").select("text", "cuts")
+    joined = documents.join(wanted, ["uid", "doc"]).select("text", "cuts")
     return map_batches(joined, run, "anchor long, frag long, first long, copies long, content binary")
 
 
@@ -158,9 +159,10 @@ def _by_fingerprint(crowded: DataFrame, kind: Passages) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame, kind: Passages, crowded: int) -> DataFrame:
-    """Rows (uid, spans) with the symbol ranges [start, stop) covered by windows that count.
+    """Rows (uid, doc, spans) with the symbol ranges [start, stop) covered by windows that count.
 
-    ``documents`` has (uid, doc, text): a row key, the id that orders documents and UTF-8 bytes.
+    ``documents`` has (uid, doc, text): a hash that tells rows of one id apart, the id that orders
+    documents, and UTF-8 bytes.
     Anchors with more than ``crowded`` distinct fragments are compared by window fingerprints.
     """
     found = stored(fragments(documents, kind), "fragments")
@@ -171,7 +173,7 @@ def repeated_spans(documents: DataFrame, kind: Passages, crowded: int) -> DataFr
     shared = stored(found.join(anchors, "anchor").drop("places"), "shared-fragments")
     whole = F.col("doc") > F.col("least") if kind.earlier_only else F.lit(True)
     span = F.struct(F.col("start"), (F.col("start") + F.col("windows") + kind.length - 1).alias("stop"))
-    alike = shared.where("low = high").where(whole).select("uid", span.alias("span"))
+    alike = shared.where("low = high").where(whole).select("uid", "doc", span.alias("span"))
 
     unlike = shared.where("low <> high").drop("least", "low", "high")
     one_each = stored(_distinct_fragments(unlike, documents, kind), "distinct-fragments")
@@ -185,8 +187,8 @@ def repeated_spans(documents: DataFrame, kind: Passages, crowded: int) -> DataFr
     parts = F.transform("numbers", lambda n: F.struct((F.col("start") + n).alias("start"),
                                                       (F.col("start") + n + kind.length).alias("stop")))
     edges = unlike.join(known, ["anchor", "frag"]).select(
-        "uid", F.explode(F.when(every, F.array(span)).otherwise(parts)).alias("span"))
-    return alike.union(edges).groupBy("uid").agg(F.collect_list("span").alias("spans"))
+        "uid", "doc", F.explode(F.when(every, F.array(span)).otherwise(parts)).alias("span"))
+    return alike.union(edges).groupBy("uid", "doc").agg(F.collect_list("span").alias("spans"))
 
 
 def with_spans(documents: DataFrame, kind: Passages, id_col: str, text_col: str, crowded: int) -> DataFrame:
@@ -200,7 +202,7 @@ def with_spans(documents: DataFrame, kind: Passages, id_col: str, text_col: str,
     rows = documents.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text"), F.struct(*others).alias("others"))
     keyed = rows.select(F.xxhash64("id", "text").alias("uid"), F.coalesce("id", F.lit(LAST)).alias("doc"), "id", "text", "others")
     spans = repeated_spans(keyed.select("uid", "doc", "text"), kind, crowded)
-    return keyed.join(spans, "uid", "left").select("id", "text", "others", "spans")
+    return keyed.join(spans, ["uid", "doc"], "left").select("id", "text", "others", "spans")
 
 
 def covered(size: int, spans: list[dict] | None) -> np.ndarray:

@@ -197,5 +197,6 @@ def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
     """
     found = near_duplicates(documents, id_col, text_col, shingle, max_distance)
     left = without(documents, found.where(F.col(id_col) > F.col("component_id")), id_col)
-    same = F.when(F.col(id_col).isNull(), F.xxhash64(text_col))
-    return left.withColumn("_same", same).dropDuplicates([id_col, "_same"]).drop("_same")
+    rows = left.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
+                       F.when(F.col(id_col).isNull(), F.xxhash64(text_col)).alias("same"))
+    return rows.dropDuplicates(["id", "same"]).select("row.*")

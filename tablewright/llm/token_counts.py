@@ -8,6 +8,7 @@ others are encoded where they occur and kept in the worker's cache. No pre-token
 from __future__ import annotations
 
 import json
+from collections import Counter
 from functools import lru_cache
 
 import pyarrow as pa
@@ -21,7 +22,6 @@ from tablewright.llm.batches import map_batches
 #: The split of byte-level BPE tokenizers.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 FREQUENT = 50_000
-SAMPLE_DOCUMENTS = 2_000
 CACHED = 500_000
 #: Longer pre-tokens are encoded each time, which bounds the cache in bytes.
 CACHED_CHARS = 64
@@ -72,18 +72,23 @@ def check_supported(definition: str) -> None:
         raise ValueError("token_counts needs a byte-level BPE tokenizer without normaliser and prefix space")
 
 
-def frequent_pre_tokens(documents: DataFrame, text_col: str, size: int = FREQUENT,
-                        sample: int = SAMPLE_DOCUMENTS) -> list[str]:
-    """The most frequent short pre-tokens of at most ``sample`` documents.
+def frequent_pre_tokens(documents: DataFrame, text_col: str, size: int = FREQUENT) -> list[str]:
+    """At most ``size`` short pre-tokens that are the most frequent ones of all documents.
 
-    They only decide what is looked up first, never a count.
+    Each batch of documents counts its own and names only those that make up more than one in
+    ``size`` of them, so short lists are merged instead of pre-tokens. The result only decides
+    what is looked up first, never a count.
     """
     def run(batch: pa.RecordBatch) -> dict:
-        return {"piece": [p for t in batch["text"].to_pylist() for p in PRE_TOKEN.findall(t or "")
-                          if len(p) <= CACHED_CHARS]}
-
-    pieces = map_batches(documents.select(F.col(text_col).alias("text")).limit(sample), run, "piece string")
-    top = pieces.groupBy("piece").count().orderBy(F.desc("count"), "piece").limit(size)
+        counts = Counter()
+        for text in batch["text"]:
+            counts.update(PRE_TOKEN.findall(text.as_py() or ""))
+        least = max(1, counts.total() / size)
+        common = [(p, n) for p, n in counts.items() if n > least and len(p) <= CACHED_CHARS]
+        return {"piece": [p for p, _ in common], "n": [n for _, n in common]}
+
+    pieces = map_batches(documents.select(F.col(text_col).alias("text")), run, "piece string, n long")
+    top = pieces.groupBy("piece").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "piece").limit(size)
     return [r["piece"] for r in top.collect()]
 
 

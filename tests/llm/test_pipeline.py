@@ -28,7 +28,8 @@ def tables(spark):
     docs = [(i, t, "en", f"s{i % 4}", len(t)) for i, t in rows.items()]
     docs += [(d, t, None, None, None) for d, t in ODD]
     root = tempfile.mkdtemp(prefix="pipeline-")
-    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{root}/documents.parquet")
+    spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars long").selectExpr(
+        "*", "doc_id + 1 AS id", "'x' AS _same", "7 AS copies", "8L AS taken").write.parquet(f"{root}/documents.parquet")
     spark.createDataFrame([(i, good) for i, _, good in made_up(400)], "doc_id long, quality int").write.parquet(f"{root}/labels.parquet")
     spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{root}/benchmark.parquet")
     return root, passage
@@ -41,7 +42,7 @@ def test_stages_take_effect(spark, tables):
     for name, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.stored(stage(spark, docs, root), "stage")
         kept.append({r.doc_id: r.text for r in docs.collect()})
-        assert docs.columns[:5] == columns
+        assert docs.columns == columns
     good, single, cut, clean, mixed = kept
     assert not any(i in good for i in range(0, 400, 4)) and all(i in good for i in range(400) if i % 4)
     assert {1, 2} <= set(single) and not {401, 402} & set(single) and all(i in single for i in range(400) if i % 4)

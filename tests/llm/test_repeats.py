@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tablewright.llm.substring_dedup import remove_known_passages
+from tablewright.llm.repeats import Passages, covered, repeated_spans
+from tablewright.llm.substring_dedup import earlier_windows, remove_known_passages
 from tablewright.llm.suffix_dedup import remove_repeated_strings
 
 from .test_text_operators import ODD, documents
@@ -71,3 +74,12 @@ def test_repeated_strings(spark, crowded, length):
         documents(spark, rows), length, crowded=crowded).collect())
     assert got == want and sum(k[2] > 0 for k in want) > 20
     assert remove_repeated_strings(documents(spark, rows).limit(0), length).count() == 0
+
+
+def test_documents_that_share_a_row_hash_keep_their_own_spans(spark):
+    shared = " ".join(f"p{i}" for i in range(20))
+    rows = [(7, 1, f"a {shared} b"), (7, 2, f"c d e f {shared} g"), (7, 3, "short"), (8, 4, "w " * 5 + shared)]
+    frame = spark.createDataFrame(rows, "uid long, doc long, text string").withColumn("text", F.col("text").cast("binary"))
+    kind = Passages(words=True, length=12, gram=2, earlier_only=True, compare=earlier_windows)
+    got = {r.doc: set(np.flatnonzero(covered(40, r.spans)).tolist()) for r in repeated_spans(frame, kind, 1000).collect()}
+    assert got == {2: set(range(4, 24)), 4: set(range(5, 25))}
