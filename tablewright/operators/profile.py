@@ -198,8 +198,8 @@ def histogram(df: DataFrame, value: str, bins: int, group_by: str | None = None)
 def gaussian_density(df: DataFrame, value: str, grid_points: int = 200) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max, Silverman's bandwidth.
 
-    h = 1.06 x sample sd x n^(-1/5). Every value adds its kernel at all grid
-    points; the per-point sums are partially aggregated in each task, so the
+    h = 1.06 x sample sd x n^(-1/5). Every distinct value adds its kernel, times its
+    number of rows, at all grid points; the per-point sums are partially aggregated in each task, so the
     grid never meets the data in a join.
     """
     vals = df.where(F.col(value).isNotNull()).select(F.col(value).cast("double").alias("v"))
@@ -214,8 +214,8 @@ def gaussian_density(df: DataFrame, value: str, grid_points: int = 200) -> DataF
     step = (hi - lo) / (grid_points - 1)
     norm = 1.0 / (h * math.sqrt(2 * math.pi)) if h > 0 else float("nan")
     grid = F.sequence(F.lit(0), F.lit(grid_points - 1))
-    contrib = vals.select(F.posexplode(F.transform(
-        grid, lambda j: F.exp(-(((F.lit(lo) + j * F.lit(step)) - F.col("v")) / F.lit(h)) ** 2 / 2)))
+    contrib = vals.groupBy("v").agg(F.count("*").alias("c")).select(F.posexplode(F.transform(
+        grid, lambda j: F.col("c") * F.exp(-(((F.lit(lo) + j * F.lit(step)) - F.col("v")) / F.lit(h)) ** 2 / 2)))
         .alias("j", "k"))
     sums = contrib.groupBy("j").agg(F.sum("k").alias("_s"))
     return sums.select(F.col("j").cast("int"), (F.lit(lo) + F.col("j") * F.lit(step)).alias("x"),

@@ -144,6 +144,20 @@ def test_target_mean_encoding_out_of_fold(spark):
         assert out[i] == pytest.approx(sum(r[2] for r in pool) / len(pool))
 
 
+def test_target_mean_encoding_leaves_out_a_second_fold(spark):
+    rng = random.Random(12)
+    rows = [(i, rng.choice(["p1", "p2", "hot"]), float(rng.randint(1, 9)), i % 3, i % 4 != 0) for i in range(60)]
+    rows += [(98, "rare", 5.0, 1, True), (99, "rare", 7.0, 2, True)]
+    df = spark.createDataFrame(rows, "id int, key string, y double, fold int, fit boolean")
+    got = target_mean_encoding(df, ["key"], "y", F.col("fit"), F.col("fit"), "fold", 3, held_out_folds=range(3))
+    assert got.columns == [*df.columns[1:2], "id", "y", "fold", "fit", "key_mean", "key_mean_0", "key_mean_1", "key_mean_2"]
+    for r in got.collect():
+        for f in range(3):
+            seen = [x for x in rows if x[4] and (not r["fit"] or x[3] not in (r["fold"], f))]
+            pool = [x for x in seen if x[1] == r["key"]] or seen
+            assert r[f"key_mean_{f}"] == pytest.approx(sum(x[2] for x in pool) / len(pool))
+
+
 def test_histogram_and_density_match_numpy(spark):
     vals = [1.0, 2.0, 2.5, 4.0, 10.0, 10.0, None]
     df = spark.createDataFrame([(v, "a" if i % 2 else "b") for i, v in enumerate(vals)], "v double, g string")
