@@ -59,6 +59,11 @@ def neighbour_keys(word: str, symbols: int = SYMBOLS) -> np.ndarray:
     return np.unique(np.concatenate([deleted, replaced.ravel(), inserted.ravel(), total[None]]).astype(np.int64))
 
 
+def _unbroadcast(table: DataFrame) -> DataFrame:
+    """Have joins with ``table`` merge sorted rows: vocabularies and what is made of them are far larger than their files."""
+    return table.hint("merge")
+
+
 def _neighbourhoods(words: DataFrame, symbols: int) -> DataFrame:
     """Rows (key, word), one per key in the neighbourhood of each word."""
     ship_package(words.sparkSession)
@@ -115,9 +120,9 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS, longest: int = LONGEST_
     keyed = map_batches(short.select("word", "n"), lambda batch: {
         "key": [spelling_key(w, symbols) for w in batch["word"].to_pylist()], "near": batch["word"], "n": batch["n"]},
         "key long, near string, n long")
-    reduced_pairs = _neighbourhoods(short, symbols).join(keyed, "key").where((shorter <= longest) & one_edit)
+    reduced_pairs = _neighbourhoods(short, symbols).join(_unbroadcast(keyed), "key").where((shorter <= longest) & one_edit)
     halves = _halves(long)
-    long_pairs = halves.drop("n").join(halves.withColumnRenamed("word", "near"), "key").where(shorter > longest).where(F.pandas_udf(_differ_by_one, "boolean")("word", "near"))
+    long_pairs = halves.drop("n").join(_unbroadcast(halves.withColumnRenamed("word", "near")), "key").where(shorter > longest).where(F.pandas_udf(_differ_by_one, "boolean")("word", "near"))
     return reduced_pairs.select("word", "near", "n").union(long_pairs.select("word", "near", "n").distinct())
 
 
@@ -126,7 +131,7 @@ def _last_forms(forms: DataFrame) -> DataFrame:
     links = stored(forms.select("word", F.col("form").alias("root"), F.lit(True).alias("moved")), "forms")
     while not links.where("moved").isEmpty():
         onward = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        links = stored(links.join(onward, "root", "left").select(
+        links = stored(links.join(_unbroadcast(onward), "root", "left").select(
             "word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "forms")
     return links.select("word", "root")
 
@@ -143,11 +148,11 @@ def group_variants(words: DataFrame, symbols: int = SYMBOLS, longest: int = LONG
     best = near_words(words, symbols, longest).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("n")).alias("less"), "near")).alias("best"))
     chosen = -F.col("best.less") >= 2 * F.col("n")
-    found = stored(words.join(best, "word", "left").select(
+    found = stored(words.join(_unbroadcast(best), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(chosen, F.col("best.near")).alias("form"), F.when(chosen, -F.col("best.less")).alias("form_n")), "variants")
     roots = _last_forms(found.where("form IS NOT NULL"))
-    return found.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return found.join(_unbroadcast(roots), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
 def word_counts(documents: DataFrame, text_col: str = "text", min_length: int = 5, min_count: int = 3) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from tablewright.llm.spelling_variants import group_variants, word_counts
+from tablewright.llm.spelling_variants import group_variants, near_words, word_counts
 
 
 def one_edit(a: str, b: str) -> bool:
@@ -61,3 +61,9 @@ def test_very_long_words(spark):
     rows = [(word, 9), (word[:-1], 4), (word[:70_000] + "t" + word[70_001:], 2)]
     got = {(r.n, r.form_n, r.n_near) for r in group_variants(spark.createDataFrame(rows, "word string, n long")).collect()}
     assert got == {(9, None, 1 + (word[70_000] != "t")), (4, 9, 1), (2, 9, 1)}
+
+
+def test_neighbourhoods_are_not_gathered(spark, tmp_path):
+    spark.createDataFrame([("about", 3), ("abouts", 1)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    plan = near_words(spark.read.parquet(f"{tmp_path}/words"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
