@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.slices import sliced_udf
+
 # Luma weights for RGB to gray.
 GRAY_WEIGHTS = (0.299, 0.587, 0.114)
 
@@ -153,7 +155,7 @@ def standardized_udf(stats: dict[str, tuple[np.ndarray, np.ndarray]]) -> Column:
             mean, std = stats.get(name, (np.zeros(img.shape[2]), np.zeros(img.shape[2])))
             out.append(standardized_chw(img, mean, std))
         return pd.Series(out, dtype=object)
-    return F.pandas_udf(run, "array<double>")("pixels", "height", "width", "channels", "collection")
+    return sliced_udf(run, "array<double>")("pixels", "height", "width", "channels", "collection")
 
 
 def scaled_pixels_udf() -> Column:
@@ -176,7 +178,7 @@ def augment_udf() -> Column:
                 img = shifted(img, int(right), int(down))
             out.append(np.ascontiguousarray(img).tobytes())
         return pd.Series(out, dtype=object)
-    return F.pandas_udf(run, "binary")("pixels", "height", "width", "channels", "copy", "s", "t")
+    return sliced_udf(run, "binary")("pixels", "height", "width", "channels", "copy", "s", "t")
 
 
 def rotate_or_crop_udf(pad: int) -> Column:
@@ -213,7 +215,7 @@ def lbp_udf(grid: int = 4) -> Column:
             g = np.frombuffer(blob, dtype=np.uint8).reshape(int(hh), int(ww))
             out.append(lbp_histogram(g, grid))
         return pd.Series(out, dtype=object)
-    return F.pandas_udf(run, "array<double>")("pixels", "crop_width", "crop_height")
+    return sliced_udf(run, "array<double>")("pixels", "crop_width", "crop_height")
 
 
 def conv_udf(kernels: np.ndarray, pool: int = 2) -> Column:
