@@ -189,7 +189,7 @@ def rotate_or_crop_udf(pad: int) -> Column:
         pdf = pd.DataFrame({"pixels": pixels, "height": h, "width": w, "channels": c})
         return pd.Series([(reflect_pad_crop(img, pad, int(dx), int(dy)) if np.isnan(a) else rotated_by(img, a))
                           .astype(np.float64).ravel() for img, a, dx, dy in zip(_images(pdf), angle, x, y)], dtype=object)
-    return F.pandas_udf(run, "array<double>")("pixels", "height", "width", "channels", "angle", "shift_x", "shift_y")
+    return sliced_udf(run, "array<double>")("pixels", "height", "width", "channels", "angle", "shift_x", "shift_y")
 
 
 def crop_udf() -> Column:
