@@ -143,7 +143,7 @@ def gray_udf() -> Column:
     def run(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
         pdf = pd.DataFrame({"pixels": pixels, "height": h, "width": w, "channels": c})
         return pd.Series([gray_values(img) for img in _images(pdf)], dtype=object)
-    return F.pandas_udf(run, "array<double>")("pixels", "height", "width", "channels")
+    return sliced_udf(run, "array<double>")("pixels", "height", "width", "channels")
 
 
 def standardized_udf(stats: dict[str, tuple[np.ndarray, np.ndarray]]) -> Column:
