@@ -162,7 +162,7 @@ def scaled_pixels_udf() -> Column:
     """All bytes / 255 as a flat row-major array (features for dense models)."""
     def run(pixels: pd.Series) -> pd.Series:
         return pd.Series([np.frombuffer(b, dtype=np.uint8).astype(np.float64) / 255.0 for b in pixels], dtype=object)
-    return F.pandas_udf(run, "array<double>")("pixels")
+    return sliced_udf(run, "array<double>")("pixels")
 
 
 def augment_udf() -> Column:
