@@ -24,7 +24,8 @@ def test_slices_end_by_rows_and_by_length(spark):
     assert max(r.v[0] for r in got if r.id > 2 * SLICE_ROWS + 4) <= 4
 
 
-@pytest.mark.parametrize("job", [images.image_normalization, images.image_rotation_and_crop, images.image_grayscale_flatten, images.digit_features])
+@pytest.mark.parametrize("job", [images.image_normalization, images.image_rotation_and_crop, images.image_grayscale_flatten,
+                                 images.digit_features, images.conv_features])
 def test_image_arrays_are_made_in_slices(spark, sf0001, job):
     assert "slices(" in job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
 
