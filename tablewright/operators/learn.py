@@ -22,6 +22,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.slices import sliced_udf
+
 
 def prep_stages(categorical: Sequence[str], numeric: Sequence[str], one_hot: bool = True,
                 scale: bool = False, output: str = "features") -> list:
@@ -90,7 +92,7 @@ def random_fourier_features(features: str, output: str, n_inputs: int, n_feature
         X = np.stack(v.to_numpy())
         return pd.Series(list(scale * np.cos(X @ W + b)))
 
-    return array_to_vector(F.pandas_udf(run, "array<double>")(vector_to_array(F.col(features))))
+    return array_to_vector(sliced_udf(run, "array<double>")(vector_to_array(F.col(features))))
 
 
 def tree_rules(debug_string: str) -> list[tuple[int, str, float]]:

@@ -29,3 +29,8 @@ def test_slices_end_by_rows_and_by_length(spark):
 def test_image_arrays_are_made_in_slices(spark, sf0001, job):
     assert "slices(" in job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
 
+
+def test_kernel_features_are_made_in_slices(spark):
+    rows = spark.createDataFrame([(Vectors.dense(1.0, 2.0),)], ["features"])
+    made = rows.select(random_fourier_features("features", "rff", 2).alias("rff"))
+    assert "slices(" in made._jdf.queryExecution().executedPlan().toString() and len(made.first()["rff"]) == 200
