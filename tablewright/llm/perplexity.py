@@ -1,8 +1,10 @@
 """Quality rules with n-gram perplexity bands per language.
 
-The language model is a modified Kneser-Ney model of characters, counted by Spark over all
-documents. Characters fall into 64 classes, so a model of order 4 has at most 2^24 n-grams
-whatever the corpus; it is kept as sorted arrays of packed n-grams and broadcast.
+Two modified Kneser-Ney models are counted by Spark over all documents. That of word pairs tells
+whether words follow each other as they do elsewhere; it grows with the corpus and stays spread
+over the tasks. That of characters tells whether words are spelled as elsewhere. Characters fall
+into 64 classes, so with order 4 it has at most 2^24 n-grams whatever the corpus; it is kept as
+sorted arrays of packed n-grams and broadcast.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.batches import map_batches, stored, utf8
+from tablewright.llm.word_pairs import discounts, word_entropies
 
 ORDER, BITS = 4, 6
 SPACES = b" \t\n\x0b\x0c\r"
@@ -64,11 +67,7 @@ class KneserNey:
         self.orders = []
         lower = None
         for keys, counts in reversed(tables):
-            n = [np.count_nonzero(counts == k) for k in range(1, 5)]
-            y = n[0] / max(1, n[0] + 2 * n[1])
-            discounts = np.array([0.0] + [min(k, max(0.0, k - (k + 1) * y * n[k] / n[k - 1])) if n[k - 1] else 0.5 * k
-                                          for k in (1, 2, 3)])
-            taken = discounts[np.minimum(counts, 3)]
+            taken = discounts([np.count_nonzero(counts == k) for k in range(1, 5)])[np.minimum(counts, 3)]
             contexts, starts = np.unique(keys >> BITS, return_index=True)
             total, freed = np.add.reduceat(counts, starts), np.add.reduceat(taken, starts)
             at = np.searchsorted(contexts, keys >> BITS)
@@ -143,22 +142,32 @@ def rule_counts(text: bytes) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
+def different_texts(rows: DataFrame) -> DataFrame:
+    """One row per (lang_id, print) of rows with these columns; only texts that have copies are exchanged."""
+    keys = ["lang_id", "print"]
+    copied = stored(rows.groupBy(keys).count().where("count > 1").select(keys), "copied-prints")
+    one_each = stored(rows.join(copied, keys, "left_semi").dropDuplicates(keys), "copied-texts")
+    return rows.join(copied, keys, "left_anti").select(rows.columns).union(one_each.select(rows.columns))
+
+
 def judge_quality(documents: DataFrame, band: float = BAND, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> DataFrame:
-    """One row per document: id, the rule counts, base_failed, perplexity and kept.
+    """One row per document: id, the rule counts, base_failed, kept and both perplexities.
 
     A document fails the base rules with fewer than 50 words or if over half of its words lie in
-    repeated three-word windows. Others are kept if their perplexity lies in their language's
-    band: the quartiles of the log-perplexities of texts that pass the base rules, widened by
-    ``band`` quartile distances. Copies of a text count once in the language model and the
+    repeated three-word windows. Others are kept if the perplexities of their characters and words
+    lie in their language's bands: the quartiles of the log-perplexities of texts that pass the
+    base rules, widened by ``band`` quartile distances. The band of words has no lower end, since
+    passages shared with other texts lower a good text's perplexity; for the same reason its width
+    comes from the upper half. Copies of a text count once in the language models and the
     quartiles, so that a text with many copies does not set the measure for all others. NULL texts
     are empty and fail; rows without a language form one of their own; repeated rows are judged
     alike; further columns are ignored.
     """
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.coalesce(lang_col, F.lit("")).alias("lang"),
-                            utf8(text_col).alias("text")).withColumn("print", F.xxhash64("text"))
-    texts = rows.dropDuplicates(["lang", "print"]).select("lang", "text")
-    shared = documents.sparkSession.sparkContext.broadcast(fit_models(texts))
+                            utf8(text_col).alias("text")).withColumns({"print": F.xxhash64("text"), "lang_id": F.hash("lang")})
+    texts = different_texts(rows.select("lang", "lang_id", "print", "text"))
+    shared = documents.sparkSession.sparkContext.broadcast(fit_models(texts.select("lang", "text")))
 
     def run(batch: pa.RecordBatch) -> dict:
         models, columns = shared.value, []
@@ -167,18 +176,21 @@ def judge_quality(documents: DataFrame, band: float = BAND, id_col: str = "doc_i
             score = -models[lang].log_probability(packed_ngrams(text).astype(np.int64)).mean() if text else None
             columns.append((*rule_counts(text), score))
         names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "entropy")
-        return {"id": batch["id"], "lang": batch["lang"], "print": batch["print"]} | dict(zip(names, map(list, zip(*columns))))
+        return {c: batch[c] for c in ("id", "lang", "lang_id", "print")} | dict(zip(names, map(list, zip(*columns))))
 
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-    judged = stored(map_batches(rows, run, f"id long, lang string, print long, {counts}, entropy double").withColumn(
+    judged = stored(map_batches(rows, run, f"id long, lang string, lang_id int, print long, {counts}, entropy double").withColumn(
         "base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")), "rule-counts")
-    texts = judged.where("NOT base_failed").groupBy("lang", "print").agg(F.first("entropy").alias("entropy"))
-    quartiles = texts.groupBy("lang").agg(
-        F.percentile_approx("entropy", [0.25, 0.75], 10_000).alias("q"))
-    spread = F.col("q")[1] - F.col("q")[0]
-    bands = quartiles.select("lang", (F.col("q")[0] - band * spread).alias("low"), (F.col("q")[1] + band * spread).alias("high"))
+    judged = stored(judged.join(word_entropies(texts), ["lang_id", "print"], "left"), "perplexities")
+    measures = ["entropy", "word_entropy"]
+    passed = judged.where("NOT base_failed").groupBy("lang", "print").agg(*[F.first(m).alias(m) for m in measures])
+    quartiles = passed.groupBy("lang").agg(*[F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(f"{m}_q") for m in measures])
+    (low, _, high), (_, middle, upper) = [[F.col(f"{m}_q")[i] for i in range(3)] for m in measures]
+    inside = F.col("entropy").between(low - band * (high - low), high + band * (high - low)) & (
+        F.col("word_entropy") <= upper + 2 * band * (upper - middle))
+
     # One row per language, whose models every task holds anyway.
-    return judged.join(F.broadcast(bands), "lang", "left").select(
+    return judged.join(F.broadcast(quartiles), "lang", "left").select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        F.coalesce(~F.col("base_failed") & F.col("entropy").between(F.col("low"), F.col("high")), F.lit(False)).alias("kept"),
-        F.exp("entropy").alias("perplexity"), "lang")
+        F.coalesce(~F.col("base_failed") & inside, F.lit(False)).alias("kept"),
+        F.exp("entropy").alias("perplexity"), F.exp("word_entropy").alias("word_perplexity"), "lang")

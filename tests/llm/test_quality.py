@@ -8,7 +8,7 @@ from collections import Counter
 
 import numpy as np
 
-from tablewright.llm import perplexity, quality_classifier
+from tablewright.llm import perplexity, quality_classifier, word_pairs
 
 from .test_text_operators import ODD, documents
 
@@ -75,6 +75,57 @@ def test_copies_of_one_text_leave_the_others_in_the_band(spark):
     assert all(got[i] for i in range(len(good), len(rows)))
 
 
+def test_shuffled_words_are_rejected(spark):
+    """Made-up language in which each word has few successors; some texts have their words in random order.
+
+    All words begin and end alike, so the letters around a space do not give the order away.
+    """
+    rng = random.Random(5)
+    vocabulary = ["ann" + "".join(rng.choices("abdeiklmnorst", k=4)) + "nna" for _ in range(300)]
+    after = {w: rng.sample(vocabulary, 4) for w in vocabulary}
+    rows = []
+    for i in range(330):
+        words = [rng.choice(vocabulary)]
+        while len(words) < 150:
+            words.append(rng.choice(after[words[-1]]))
+        if i >= 300:
+            rng.shuffle(words)
+        rows.append((i, " ".join(words), "en"))
+    got = {r.doc_id: r.kept for r in perplexity.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()}
+    assert sum(got[i] for i in range(300)) >= 0.97 * 300
+    assert not any(got[i] for i in range(300, 330))
+
+
+def test_word_pair_entropies_follow_the_counts(spark, monkeypatch):
+    """Entropies from many shards equal those of plain counts, per language."""
+    monkeypatch.setattr(word_pairs, "SHARD", 2000)
+    rows = [(i % 2, i, t.encode()) for i, t, _ in made_up(60)] + [(1, 60, b""), (-3, 61, b"one two one two one")]
+    frame = spark.createDataFrame(rows, "lang_id int, print long, text binary").repartition(3)
+    number = word_pairs.frequent_words(frame)
+    pairs = {}
+    for lang, i, text in rows:
+        words = [word_pairs.START] + [number[w] for w in text.split()]
+        pairs[i] = [(lang, a, b) for a, b in zip(words, words[1:])]
+    count = Counter(p for found in pairs.values() for p in found)
+    want = {}
+    for lang in (0, 1, -3):
+        mine = {p: n for p, n in count.items() if p[0] == lang}
+        taken = word_pairs.discounts([sum(n == k for n in mine.values()) for k in range(1, 5)])
+        before = Counter(b for _, _, b in mine)
+        lower = word_pairs.discounts([sum(n == k for n in before.values()) for k in range(1, 5)])
+        spare = sum(lower[min(n, 3)] for n in before.values()) / word_pairs.NUMBERS
+        total, freed = Counter(), Counter()
+        for (_, a, _), n in mine.items():
+            total[a] += n
+            freed[a] += taken[min(n, 3)]
+        for i, found in pairs.items():
+            if found and found[0][0] == lang:
+                want[lang, i] = -np.mean([np.log((count[p] - taken[min(count[p], 3)] + freed[p[1]] * (
+                    before[p[2]] - lower[min(before[p[2]], 3)] + spare) / len(mine)) / total[p[1]]) for p in found])
+    got = {(r.lang_id, r.print): r.word_entropy for r in word_pairs.word_entropies(frame).collect()}
+    assert got.keys() == want.keys() and all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
 def test_probabilities_sum_to_one():
     rng = np.random.default_rng(2)
     text = bytes(rng.choice(list(b"ab c.A1"), 4000).astype(np.uint8))
