@@ -20,8 +20,8 @@ from tablewright.functions.hashing import unit_hash
 from tablewright.operators.clean import apply_fill, fit_modes
 from tablewright.operators.learn import (parallel_map, positive_probability, prep_stages,
                                          random_fourier_features, tree_rules, with_doubles)
+from tablewright.operators.nearest import nearest_rows
 from tablewright.operators.ordering import ordered_positions
-from tablewright.operators.similarity import blocked_top_k
 from tablewright.plans.loans import KNN_FEATURES, fit_imputer, flagged_loans, loan_feature_columns
 from tablewright.session import work_dir
 from tablewright.sources.tables import write_csv, write_metrics, write_table
@@ -138,7 +138,7 @@ def knn_scores(fit: DataFrame, rows: DataFrame, k: int = 5) -> DataFrame:
             ok = ok & F.col(c).isNotNull()
         return d.where(ok).withColumn("vector", F.array(*[F.col(c).cast("double") for c in KNN_FEATURES]))
     f, r = vec(fit), vec(rows)
-    nn = blocked_top_k(r, f, k, "euclidean", query_id="loan_id", corpus_id="loan_id", exclude_self=True)
+    nn = nearest_rows(r, f, k, query_id="loan_id", corpus_id="loan_id", exclude_self=True)
     votes = nn.join(f.select(F.col("loan_id").alias("neighbour_id"), F.col("y").alias("_y")), "neighbour_id") \
         .groupBy("loan_id").agg(F.avg("_y").alias("_share"))
     return rows.join(votes, "loan_id", "left").withColumn(
