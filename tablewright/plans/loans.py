@@ -16,11 +16,11 @@ from tablewright.functions.hashing import sql_unit_hash, unit_hash
 from tablewright.operators import profile
 from tablewright.operators.clean import (add_missing_flags, apply_fill, apply_group_fill, fit_group_means,
                                          fit_modes)
+from tablewright.operators.nearest import nearest_rows
 from tablewright.operators.profile import exact_quantiles
 from tablewright.operators.relational import join_null_safe
 from tablewright.operators.sampling import holdout_split as hash_holdout
 from tablewright.operators.sampling import repeated_positions
-from tablewright.operators.similarity import blocked_top_k
 from tablewright.session import work_dir
 from tablewright.sources.tables import read_table, write_table
 
@@ -339,7 +339,7 @@ def loan_knn_classification(spark: SparkSession, root: str) -> DataFrame:
     df = df.where(complete).withColumn("vector", F.array(*[F.col(c).cast("double") for c in KNN_FEATURES]))
     fit = df.where(F.col("part") == "fit")
     hold = df.where(F.col("part") == "holdout")
-    nn = blocked_top_k(hold, fit, 5, "euclidean", query_id="loan_id", corpus_id="loan_id")
+    nn = nearest_rows(hold, fit, 5, query_id="loan_id", corpus_id="loan_id")
     votes = nn.join(fit.select(F.col("loan_id").alias("neighbour_id"), F.col("loan_status").alias("_s")),
                     "neighbour_id").groupBy("loan_id").agg(F.count_if(F.col("_s") == "Y").cast("int").alias("n_yes"))
     return hold.select("loan_id", F.col("loan_status").alias("truth")).join(votes, "loan_id").select(
