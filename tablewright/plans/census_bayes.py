@@ -10,8 +10,8 @@ from tablewright.functions.features import right_closed_bins, zero_flag
 from tablewright.functions.hashing import sql_unit_hash, unit_hash
 from tablewright.operators import evaluate
 from tablewright.operators.bayes import fit_mixed_naive_bayes, score_mixed_naive_bayes
+from tablewright.operators.nearest import nearest_rows
 from tablewright.operators.ordering import bucket_count, hash_bucket, ordered_positions
-from tablewright.operators.similarity import blocked_top_k
 from tablewright.plans.census import (AGE_EDGES, AGE_LABELS, MONEY_COLS, NUMERIC_COLS, STRING_COLS, census, income_label,
                                       trimmed_strings)
 from tablewright.plans.census_models import SMOTE_NEIGHBOURS, between_parents
@@ -58,8 +58,7 @@ def synthetic_records(train: DataFrame) -> DataFrame:
     stats = others.groupBy("held").agg(*[F.avg(c).alias(f"m_{c}") for c in NUMERIC_COLS], *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC_COLS])
     scaled = [F.coalesce(F.try_divide(F.col(c) - F.col(f"m_{c}"), F.col(f"s_{c}")), F.lit(0.0)) for c in NUMERIC_COLS]
     points = others.join(F.broadcast(stats), "held").select("held", "record_id", F.array(*scaled).alias("vector"))   # one row per fold
-    near = blocked_top_k(points, points, SMOTE_NEIGHBOURS, "euclidean", query_id="record_id", corpus_id="record_id", group_by=["held"],
-                         exclude_self=True)
+    near = nearest_rows(points, points, SMOTE_NEIGHBOURS, query_id="record_id", corpus_id="record_id", group_by="held", exclude_self=True)
     near = near.groupBy("held", "record_id").agg(F.sort_array(F.collect_list(F.struct("rank", "neighbour_id"))).alias("near"))   # three at most
     draw = lambda use: unit_hash(F.concat_ws(":", "record_id", "copy", "held", F.lit(use)))
     copies = near.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(SYNTHETIC_COPIES)))).withColumns({

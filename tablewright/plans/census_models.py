@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.hashing import unit_hash
 from tablewright.operators import evaluate
 from tablewright.operators.learn import parallel_map, prep_stages, with_doubles, with_room_for_levels
-from tablewright.operators.similarity import blocked_top_k
+from tablewright.operators.nearest import nearest_rows
 from tablewright.plans.census import LOW_INCOME, MISSING_TOKEN, NUMERIC_COLS, STRING_COLS, census
 from tablewright.session import work_dir
 from tablewright.sources.tables import write_metrics, write_table
@@ -68,17 +68,15 @@ def smote_synthesis(spark: SparkSession, root: str) -> DataFrame:
     """Five synthetic high-income records per minority train record.
 
     Numeric fields are standardised with the minority rows' statistics; each
-    record's three nearest minority neighbours come from the blocked top-k
-    search. Copy c picks one of them and a gap in [0, 1) by hash draws; numbers
-    interpolate between record and neighbour, categories come from either parent.
+    record's three nearest minority neighbours come from an exact search.
+    Copy c picks one of them and a gap in [0, 1) by hash draws; numbers interpolate between record and neighbour, categories come from either parent.
     """
     df = cleaned(spark, root).where((F.col("split") == "train") & (F.col("label") == 1.0))
     stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in NUMERIC_COLS],
                    *[F.stddev_pop(c).alias(f"s_{c}") for c in NUMERIC_COLS]).first()
     z = [((F.col(c) - F.lit(stats[f"m_{c}"] or 0.0)) / F.lit(stats[f"s_{c}"] or 1.0)) for c in NUMERIC_COLS]
     minority = df.withColumn("vector", F.array(*z)).cache()
-    nn = blocked_top_k(minority, minority, SMOTE_NEIGHBOURS, "euclidean", query_id="record_id",
-                       corpus_id="record_id", exclude_self=True)
+    nn = nearest_rows(minority, minority, SMOTE_NEIGHBOURS, query_id="record_id", corpus_id="record_id", exclude_self=True)
     copies = minority.select("record_id", F.explode(F.sequence(F.lit(1), F.lit(SMOTE_COPIES))).alias("copy"))
     key = F.concat(F.col("record_id").cast("string"), F.lit(":"), F.col("copy").cast("string"))
     copies = copies.withColumns({
